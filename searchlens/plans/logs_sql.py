@@ -7,25 +7,28 @@ regular expressions -- so the tests compare two independent routes.
 Segmentation has no SQL form here; its tests use a brute-force check.
 """
 
-# Lines of .log files, parsed: tokens split at single ASCII white space
-# after trailing white space is removed.
-_PARSED = r"""
-WITH scanned AS (
-  SELECT file_name, line FROM click_lines WHERE suffix(file_name, '.log')
+# Lines are parsed by splitting at single ASCII white space after trailing
+# white space is removed.
+def parsed_lines_cte(source_sql: str, carry: str = "file_name") -> str:
+    """CTEs ``tok``, ``parsed``, ``records`` and ``searches`` over the rows of
+    ``source_sql`` (which has a ``line`` column and the ``carry`` columns)."""
+    return r"""
+WITH scanned AS (""" + source_sql + r"""
 ), tok AS (
-  SELECT file_name, line,
+  SELECT """ + carry + r""", line,
          string_split_regex(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') AS t
   FROM scanned
 ), parsed AS (
-  SELECT file_name, line, t,
-         CASE WHEN len(t) <> 6 THEN 'field_count'
+  SELECT """ + carry + r""", line, t,
+         CASE WHEN line IS NULL THEN 'no_message'
+              WHEN len(t) <> 6 THEN 'field_count'
               WHEN length(t[3]) < 2 THEN 'short_query'
               WHEN NOT (regexp_full_match(t[4], '[+-]?[0-9]+') AND TRY_CAST(t[4] AS INTEGER) IS NOT NULL
                     AND regexp_full_match(t[5], '[+-]?[0-9]+') AND TRY_CAST(t[5] AS INTEGER) IS NOT NULL)
                 THEN 'bad_int' END AS reject_reason
   FROM tok
 ), records AS (
-  SELECT file_name, line,
+  SELECT """ + carry + r""", line,
          CASE WHEN reject_reason IS NULL THEN t[1] END AS time,
          CASE WHEN reject_reason IS NULL THEN t[2] END AS user_id,
          CASE WHEN reject_reason IS NULL THEN substring(t[3], 2, length(t[3]) - 2) END AS query,
@@ -35,11 +38,15 @@ WITH scanned AS (
          reject_reason
   FROM parsed
 ), searches AS (
-  SELECT file_name, time, user_id, query, url_rank, click_order, url
+  SELECT """ + carry + r""", time, user_id, query, url_rank, click_order, url
   FROM records WHERE reject_reason IS NULL AND query <> ''
 )
 """
 
+
+_PARSED = parsed_lines_cte(
+    "SELECT file_name, line FROM click_lines WHERE suffix(file_name, '.log')")
+
 SCANNED_LINES_SQL = "SELECT file_name, line FROM click_lines WHERE suffix(file_name, '.log')"
 
 PARSED_LINES_SQL = _PARSED + """

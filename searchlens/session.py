@@ -10,6 +10,7 @@ and single-machine runs need.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -80,3 +81,15 @@ def ensure_local_dir(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to tasks.
+
+    Modules whose functions run inside tasks (``mapInPandas`` bodies and
+    their helpers) call this, so executors need not have this package
+    installed; only its third-party imports must be present there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
