@@ -163,24 +163,27 @@ def export_sorted_sets(entries: DataFrame, connect: Callable[[], SortedSetWriter
                        chunk_size: int = 1000) -> None:
     """Write ``db, zkey, member, score`` rows through ``connect()``.
 
-    One connection per partition; entries go in chunks of at most
+    One connection per non-empty partition; entries go in chunks of at most
     ``chunk_size``, each applied as one transaction.  Scores are absolute,
     so a retried task rewrites the same values.
     """
 
     def write_partition(rows: Iterable) -> None:
-        client = connect()
+        client = None
         try:
             chunk: list[tuple[int, str, str, float]] = []
             for r in rows:
                 chunk.append((int(r["db"]), r["zkey"], r["member"], float(r["score"])))
                 if len(chunk) >= chunk_size:
+                    client = client or connect()
                     client.apply(chunk)
                     chunk = []
             if chunk:
+                client = client or connect()
                 client.apply(chunk)
         finally:
-            client.close()
+            if client is not None:
+                client.close()
 
     entries.select(*STORE_COLUMNS).foreachPartition(write_partition)
 
