@@ -9,8 +9,9 @@ not parse is kept with a reason instead of failing the job:
 * ``short_query`` -- the query token has fewer than two characters;
 * ``bad_int``     -- rank or click order is not a 32-bit integer.
 
-The token array is produced once per row through a generator, so Catalyst
-cannot copy the split into every derived column and predicate.
+The token array and the reject reason are each produced once per row
+through a generator, so Catalyst cannot copy the split or the checks into
+every derived column and predicate.
 """
 
 from __future__ import annotations
@@ -54,18 +55,18 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.length(t[2]) < 2, F.lit("short_query"))
         .when(rank.isNull() | click.isNull(), F.lit("bad_int"))
     )
-    tokenized = lines.select("*", F.explode(F.array(split_fields(F.col(line_col)))).alias("_tok"))
-    ok = reason.isNull()
-    others = [c for c in lines.columns]
+    tokenized = (lines.select("*", F.explode(F.array(split_fields(F.col(line_col)))).alias("_tok"))
+                 .select("*", F.explode(F.array(reason)).alias("reject_reason")))
+    ok = F.col("reject_reason").isNull()
     return tokenized.select(
-        *others,
+        *lines.columns,
         F.when(ok, t[0]).alias("time"),
         F.when(ok, t[1]).alias("user_id"),
         F.when(ok, strip_ends(t[2])).alias("query"),
         F.when(ok, rank).alias("url_rank"),
         F.when(ok, click).alias("click_order"),
         F.when(ok, t[5]).alias("url"),
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
 
 

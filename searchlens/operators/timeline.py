@@ -59,23 +59,30 @@ def sessionize(timed: DataFrame, gap_seconds: int = 1800, bucket: str = "hour")
     4. the session a bucket starts in is carried in the same way;
     5. distinct queries per session are counted after a join on
        (user, second), which spreads a hot user over many tasks.
+
+    The projected clicks, the points and the flagged points are checkpointed
+    (to the session's checkpoint folder): each is read by several later
+    steps, and cutting the lineage keeps a lost executor from replaying the
+    whole chain.
     """
     t = F.col("event_time")
-    clicks = timed.where(t.isNotNull()).select("user_id", "event_time", "query")
+    clicks = timed.where(t.isNotNull()).select("user_id", "event_time", "query").checkpoint()
     points = (clicks.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("clicks"))
-              .select("*", F.date_trunc(bucket, t).alias("_b")))
+              .select("*", F.date_trunc(bucket, t).cast("timestamp_ntz").alias("_b"))
+              .checkpoint())
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("event_time")
-    points = points.select("*", F.lag("event_time").over(in_bucket).alias("_prev"))
-
     per_user = Window.partitionBy("user_id").orderBy("_b")
     last_in_bucket = (points.groupBy("user_id", "_b").agg(F.max("event_time").alias("_last"))
                       .select("user_id", "_b", F.lag("_last").over(per_user).alias("_prev_last")))
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    flagged = points.join(last_in_bucket, ["user_id", "_b"]).select(
-        "*", F.when(prev.isNull() | (t > F.timestamp_add("SECOND", F.lit(gap_seconds), prev)), t)
-        .alias("_start"))
+    starts = F.when(prev.isNull() | (t > F.timestamp_add("SECOND", F.lit(gap_seconds), prev)), t)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.select("*", F.max("_start").over(running).alias("_local_start"))
+    flagged = (points.join(last_in_bucket, ["user_id", "_b"])
+               .select("*", F.lag("event_time").over(in_bucket).alias("_prev"))
+               .select("*", starts.alias("_start"))
+               .select("user_id", "_b", "event_time", "clicks", "_start",
+                       F.max("_start").over(running).alias("_local_start"))
+               .checkpoint())
 
     earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
     carry = (flagged.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))

@@ -6,8 +6,9 @@ deployment's Parquet tables -- and returns a DataFrame.  Shared steps:
     click_lines -> scan (.log only) -> parse -> valid -> non-empty query
                -> searches -> user_query_counts -> the other views
 
-Query counts and term counts are derived from the pre-aggregated
-``user_query_counts``, so every click is shuffled once, in partial-count form.
+Every aggregation counts map-side before its shuffle.  Term counts are
+derived from the pre-aggregated ``user_query_counts`` joined to the terms of
+each distinct query, so no query is segmented twice.
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the three views --------------------------------------------------------
 
 def query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.query_counts_from_user_counts(_uqc(spark, data_dir))
+    return counts.query_counts(folder_searches(spark, data_dir))
 
 
 def user_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,19 @@
 Layout under one root (shared storage, owned by one streaming checkpoint,
 because a new checkpoint restarts batch ids at 0):
 
-    <root>/<view>/batch_id=<N>/             deltas of batch N, one folder per view
-    <root>/_commits/batch_id=<N>            marker: every view of batch N is written
-    <root>/_snapshots/upto=<N>/<view>/      totals of all committed batches <= N
+    <root>/deltas/batch_id=<N>/view=<V>/    deltas of batch N, all views in one write
+    <root>/<output>/batch_id=<N>/           other per-batch outputs (quarantine, sketches)
+    <root>/_commits/batch_id=<N>            marker: every output of batch N is written
+    <root>/_snapshots/upto=<N>/view=<V>/    totals of all committed batches <= N
     <root>/_snapshots/_done/upto=<N>        marker: snapshot N is complete
 
-A batch writes each view with ``overwrite`` into its own folder, so a
-replayed batch id replaces its output instead of adding to it.  The commit
-marker is written only after every view, and readers take only marked
-batches, so all views always reflect the same set of batches.  A batch whose
-marker already exists is skipped on replay.
+Every view is stored in the sorted-set layout ``zkey, member, cnt`` (keys
+as text, the second key empty for one-key views) and typed again on read.
+A batch writes its folder with ``overwrite``, so a replayed batch id
+replaces its output instead of adding to it.  The commit marker is written
+only after every output, and readers take only marked batches, so all views
+always reflect the same set of batches.  A batch whose marker already exists
+is skipped on replay.
 
 Readers combine the newest complete snapshot with the committed batches after
 it; compaction folds those batches into a new snapshot so readers never scan
@@ -26,13 +29,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STORED = ["view", "zkey", "member", "cnt"]
+
 
 class DeltaStore:
     def __init__(self, spark: SparkSession, root: str, views: dict[str, list[tuple[str, str]]]):
-        """``views`` maps a view name to its typed key columns, e.g.
-        ``[("query", "string")]``; every view also has a ``cnt`` column that
-        is summed.  Other per-batch outputs (quarantine rows, sketches) are
-        written with ``write_output`` and read back unsummed."""
+        """``views`` maps a view name to its typed key columns (one or two),
+        e.g. ``[("query", "string")]``; every view also has a summed ``cnt``.
+        Other per-batch outputs are written with ``write_output`` and read
+        back unsummed."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_types = {v: list(k) for v, k in views.items()}
@@ -58,66 +63,98 @@ class DeltaStore:
     def _touch(self, rel: str) -> None:
         self._fs.create(self._Path(f"{self.root}/{rel}"), True).close()
 
+    def _exists(self, rel: str) -> bool:
+        return self._fs.exists(self._Path(f"{self.root}/{rel}"))
+
     def committed_ids(self) -> list[int]:
         return self._ids("_commits", "batch_id=")
 
     def is_committed(self, batch_id: int) -> bool:
-        return self._fs.exists(self._Path(f"{self.root}/_commits/batch_id={batch_id}"))
+        return self._exists(f"_commits/batch_id={batch_id}")
 
     def snapshot_id(self) -> int:
         done = self._ids("_snapshots/_done", "upto=")
         return done[-1] if done else -1
 
+    # --- layout conversion -------------------------------------------------
+
+    def to_stored(self, view: str, df: DataFrame) -> DataFrame:
+        keys = self.views[view]
+        member = F.col(keys[1]).cast("string") if len(keys) > 1 else F.lit("")
+        return df.select(F.lit(view).alias("view"), F.col(keys[0]).cast("string").alias("zkey"),
+                         member.alias("member"), F.col("cnt").cast("bigint").alias("cnt"))
+
+    def from_stored(self, view: str, df: DataFrame) -> DataFrame:
+        typed = self.key_types[view]
+        cols = [F.col("zkey").cast(typed[0][1]).alias(typed[0][0])]
+        if len(typed) > 1:
+            cols.append(F.col("member").cast(typed[1][1]).alias(typed[1][0]))
+        extra = ["batch_id"] if "batch_id" in df.columns else []
+        return df.where(F.col("view") == view).select(*extra, *cols, "cnt")
+
     # --- writing a batch -------------------------------------------------------
 
-    def write_view(self, view: str, batch_id: int, delta: DataFrame) -> None:
-        cols = self.views[view] + ["cnt"]
-        (delta.select(*cols).where(F.col("cnt") != 0)
-         .write.mode("overwrite").parquet(f"{self.root}/{view}/batch_id={batch_id}"))
+    def write_views(self, batch_id: int, deltas: dict[str, DataFrame]) -> None:
+        """All summed views of one batch in a single write."""
+        stored = reduce(lambda a, b: a.unionByName(b),
+                        [self.to_stored(v, df) for v, df in deltas.items()])
+        (stored.where(F.col("cnt") != 0).write.mode("overwrite").partitionBy("view")
+         .parquet(f"{self.root}/deltas/batch_id={batch_id}"))
 
     def write_output(self, name: str, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
+    def commit(self, batch_id: int) -> None:
+        self._touch(f"_commits/batch_id={batch_id}")
+
+    # --- reading -----------------------------------------------------------
+
     def outputs(self, name: str, schema: str) -> DataFrame:
         """Rows of a per-batch output over every committed batch, with batch_id."""
         ids = self.committed_ids()
-        if not ids or not self._fs.exists(self._Path(f"{self.root}/{name}")):
+        if not ids or not self._exists(name):
             return self.spark.createDataFrame([], "batch_id bigint, " + schema)
         df = self.spark.read.parquet(f"{self.root}/{name}")
         return df.where(F.col("batch_id").isin(ids)).withColumn(
             "batch_id", F.col("batch_id").cast("bigint"))
 
-    def commit(self, batch_id: int) -> None:
-        self._touch(f"_commits/batch_id={batch_id}")
-
-    # --- reading -----------------------------------------------------------
-
-    def _empty(self, view: str, with_batch: bool = False) -> DataFrame:
-        cols = [f"{k} {t}" for k, t in self.key_types[view]] + ["cnt bigint"]
-        if with_batch:
-            cols = ["batch_id bigint"] + cols
-        return self.spark.createDataFrame([], ", ".join(cols))
+    def _stored_deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
+        ids = [i for i in self.committed_ids() if i > after and (upto is None or i <= upto)]
+        if not ids or not self._exists("deltas"):
+            return None
+        df = self.spark.read.parquet(f"{self.root}/deltas")
+        return df.where(F.col("batch_id").isin(ids)).select(
+            F.col("batch_id").cast("bigint"), *STORED)
 
     def batch_deltas(self, view: str, after: int = -1) -> DataFrame:
         """Committed deltas of ``view`` with ``batch_id`` (batches > ``after``)."""
-        ids = [i for i in self.committed_ids() if i > after]
-        path = self._Path(f"{self.root}/{view}")
-        if not ids or not self._fs.exists(path):
-            return self._empty(view, with_batch=True)
-        df = self.spark.read.parquet(f"{self.root}/{view}")
-        cols = ["batch_id"] + self.views[view] + ["cnt"]
-        return (df.where(F.col("batch_id").isin(ids))
-                .select(F.col("batch_id").cast("bigint"), *cols[1:]))
+        stored = self._stored_deltas(after)
+        if stored is None:
+            cols = [f"{k} {t}" for k, t in self.key_types[view]]
+            return self.spark.createDataFrame([], ", ".join(["batch_id bigint"] + cols + ["cnt bigint"]))
+        return self.from_stored(view, stored)
 
-    def totals(self, view: str) -> DataFrame:
-        """All-time totals of ``view``: newest snapshot plus later batches."""
-        keys = self.views[view]
+    def _stored_totals(self, upto: int | None = None) -> DataFrame | None:
         snap = self.snapshot_id()
-        parts = [self.batch_deltas(view, after=snap).drop("batch_id")]
+        parts = []
+        stored = self._stored_deltas(snap, upto)
+        if stored is not None:
+            parts.append(stored.drop("batch_id"))
         if snap >= 0:
-            parts.append(self.spark.read.parquet(f"{self.root}/_snapshots/upto={snap}/{view}"))
-        unioned = reduce(lambda a, b: a.unionByName(b), [p.select(*keys, "cnt") for p in parts])
-        return unioned.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+            parts.append(self.spark.read.parquet(f"{self.root}/_snapshots/upto={snap}")
+                         .select(*STORED))
+        if not parts:
+            return None
+        unioned = reduce(lambda a, b: a.unionByName(b), parts)
+        return unioned.groupBy("view", "zkey", "member").agg(F.sum("cnt").alias("cnt"))
+
+    def totals(self, view: str) -> DataFrame:
+        """All-time totals of ``view``: newest snapshot plus later batches."""
+        stored = self._stored_totals()
+        if stored is None:
+            cols = [f"{k} {t}" for k, t in self.key_types[view]]
+            return self.spark.createDataFrame([], ", ".join(cols + ["cnt bigint"]))
+        return self.from_stored(view, stored)
 
     def compact(self, upto: int | None = None) -> int:
         """Fold committed batches up to ``upto`` (default: the newest) into a
@@ -128,13 +165,10 @@ class DeltaStore:
         snap = self.snapshot_id()
         if upto <= snap:
             return snap
-        for view, keys in self.views.items():
-            base = [self.batch_deltas(view, after=snap).where(F.col("batch_id") <= upto)
-                    .drop("batch_id")]
-            if snap >= 0:
-                base.append(self.spark.read.parquet(f"{self.root}/_snapshots/upto={snap}/{view}"))
-            unioned = reduce(lambda a, b: a.unionByName(b), [p.select(*keys, "cnt") for p in base])
-            (unioned.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-             .write.mode("overwrite").parquet(f"{self.root}/_snapshots/upto={upto}/{view}"))
+        stored = self._stored_totals(upto)
+        if stored is None:
+            return snap
+        (stored.write.mode("overwrite").partitionBy("view")
+         .parquet(f"{self.root}/_snapshots/upto={upto}"))
         self._touch(f"_snapshots/_done/upto={upto}")
         return upto

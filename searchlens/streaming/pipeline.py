@@ -81,21 +81,22 @@ class CountBatches:
             self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
             searches = parse.searches(parse.valid_records(parsed))
             uqc = counts.user_query_counts(searches).persist()
-            self.store.write_view("user_query_counts", batch_id, uqc)
-            self.store.write_view("query_counts", batch_id,
-                                  counts.query_counts_from_user_counts(uqc))
             spark = batch.sparkSession
             terms = segment.segment_queries(
                 uqc.select("query").distinct(), spark.read.parquet(self.dictionary_path),
                 spark.read.parquet(self.stops_path), max_len=self.max_len)
-            self.store.write_view("term_user_counts", batch_id,
-                                  counts.term_user_counts(uqc, terms))
+            views = {
+                "user_query_counts": uqc,
+                "query_counts": counts.query_counts_from_user_counts(uqc),
+                "term_user_counts": counts.term_user_counts(uqc, terms),
+            }
             occurrences = None
             if self.extra_views or self.extra_outputs:
                 occurrences = (uqc.join(terms, "query")
                                .select("user_id", "cnt", F.explode("terms").alias("term")))
             for name, fn in self.extra_views.items():
-                self.store.write_view(name, batch_id, fn(searches, occurrences))
+                views[name] = fn(searches, occurrences)
+            self.store.write_views(batch_id, views)
             for name, fn in self.extra_outputs.items():
                 self.store.write_output(name, batch_id, fn(searches, occurrences))
             uqc.unpersist()
