@@ -33,13 +33,20 @@ def strip_trailing_newlines(c: Column) -> Column:
     return F.regexp_replace(c, "[\\r\\n]+\\z", "")
 
 
+# The ASCII white-space characters other than space, as a Java character class.
+OTHER_WS = "[\\t\\n\\x0B\\f\\r]"
+
+
 def split_fields(line: Column) -> Column:
     """Split a line at every single ASCII white-space character.
 
     Trailing white space is removed first, so trailing empty tokens vanish
     while leading and inner ones stay.  An empty line gives one empty token.
+    Every ASCII white-space character is first mapped to a space, so the
+    trailing strip is a plain ``rtrim`` and the split is on one plain
+    character, which avoids compiling a pattern per row.
     """
-    return F.split(strip_trailing_ws(line), ASCII_WS, -1)
+    return F.split(F.rtrim(F.regexp_replace(line, OTHER_WS, " ")), " ", -1)
 
 
 def int32_token(tok: Column) -> Column:
@@ -101,6 +108,15 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, "[^/]*\\z", 0)
 
 
+def name_matches(path: Column, pattern: str) -> Column:
+    """Whether the file name (last path component) matches a glob.  The
+    common ``*<suffix>`` form is a plain suffix test."""
+    rest = pattern[1:]
+    if pattern.startswith("*") and rest and not any(c in rest for c in "*?[/"):
+        return path.endswith(rest)
+    return base_name(path).rlike(glob_to_regex(pattern))
+
+
 def glob_to_regex(pattern: str) -> str:
     """Translate a file-name glob (``*``, ``?``, ``[...]``) to an anchored
     Java regex that matches one path component."""

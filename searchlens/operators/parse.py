@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import (
-    base_name,
-    glob_to_regex,
     int32_token,
+    name_matches,
     not_empty,
     split_fields,
     strip_ends,
@@ -38,7 +37,7 @@ def scan_log_folder(lines: DataFrame, pattern: str = "*.log") -> DataFrame:
     With the default, rotated (``.log.1``) and partial (``.log.tmp``) copies
     are skipped.  Rows, repeats and empty lines are otherwise unchanged.
     """
-    return lines.where(base_name(F.col("file_name")).rlike(glob_to_regex(pattern)))
+    return lines.where(name_matches(F.col("file_name"), pattern))
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
