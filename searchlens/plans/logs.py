@@ -52,6 +52,11 @@ def segmented(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
 
 
 def term_counts_for(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
+    """Term counts from (user, query) counts.  The counts feed both the
+    distinct queries to segment and the join, so they are checkpointed once:
+    otherwise Catalyst would answer "distinct queries" with a second pass
+    over the raw log."""
+    uqc = uqc.checkpoint()
     return counts.term_user_counts(uqc, segmented(spark, data_dir, uqc))
 
 
@@ -223,7 +228,7 @@ def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_vocabulary_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single Han characters segmentation fell back to, with occurrences."""
-    uqc = _uqc(spark, data_dir)
+    uqc = _uqc(spark, data_dir).checkpoint()
     seg = segmented(spark, data_dir, uqc)
     weighted = (uqc.join(seg, "query")
                 .select("user_id", "cnt", F.explode("terms").alias("term")))
