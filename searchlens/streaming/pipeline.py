@@ -72,19 +72,17 @@ class CountBatches:
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.is_committed(batch_id):
+        if self.store.is_committed(batch_id) or batch.isEmpty():
             return
         parsed = parse.parse_lines(batch).persist()
         try:
-            if parsed.isEmpty():
-                return
             self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
             searches = parse.searches(parse.valid_records(parsed))
             uqc = counts.user_query_counts(searches).persist()
             spark = batch.sparkSession
             terms = segment.segment_queries(
                 uqc.select("query").distinct(), spark.read.parquet(self.dictionary_path),
-                spark.read.parquet(self.stops_path), max_len=self.max_len)
+                spark.read.parquet(self.stops_path), max_len=self.max_len).persist()
             views = {
                 "user_query_counts": uqc,
                 "query_counts": counts.query_counts_from_user_counts(uqc),
@@ -99,6 +97,7 @@ class CountBatches:
             self.store.write_views(batch_id, views)
             for name, fn in self.extra_outputs.items():
                 self.store.write_output(name, batch_id, fn(searches, occurrences))
+            terms.unpersist()
             uqc.unpersist()
             if self.on_written is not None:
                 self.on_written(batch_id)
