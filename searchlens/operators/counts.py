@@ -70,11 +70,13 @@ def active_users(searches_or_uqc: DataFrame) -> DataFrame:
 def histogram(counts: DataFrame, key: str, member: str, out: str) -> DataFrame:
     """One map per key from member to count, e.g. a user's query histogram.
 
+    Entries are ordered by member, so equal inputs give identical maps.
+
     A popular key makes one large row; keep this off the main path and use
     the long (key, member, cnt) table where possible.
     """
-    return counts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(member), F.col("cnt")))).alias(out))
+    entries = F.array_sort(F.collect_list(F.struct(F.col(member), F.col("cnt"))))
+    return counts.groupBy(key).agg(F.map_from_entries(entries).alias(out))
 
 
 def query_user_reach(searches: DataFrame) -> DataFrame:

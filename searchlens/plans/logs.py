@@ -143,15 +143,11 @@ def term_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    uqc = _uqc(spark, data_dir)
-    return uqc.groupBy("user_id").agg(F.map_from_entries(F.array_sort(
-        F.collect_list(F.struct("query", "cnt")))).alias("queries"))
+    return counts.histogram(_uqc(spark, data_dir), "user_id", "query", "queries")
 
 
 def term_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    tuc = term_user_counts(spark, data_dir)
-    return tuc.groupBy("term").agg(F.map_from_entries(F.array_sort(
-        F.collect_list(F.struct("user_id", "cnt")))).alias("users"))
+    return counts.histogram(term_user_counts(spark, data_dir), "term", "user_id", "users")
 
 
 def log_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
