@@ -216,6 +216,18 @@ def daily_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", F.col("pos").cast("int"), "query", "cnt")
 
 
+def query_rank_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per (query, rank of the clicked URL) and their share of the
+    query's clicks: how far down the result list users click."""
+    from pyspark.sql import Window
+
+    per_rank = (folder_searches(spark, data_dir).groupBy("query", "url_rank")
+                .agg(F.count(F.lit(1)).alias("clicks")))
+    total = F.sum("clicks").over(Window.partitionBy("query"))
+    return per_rank.select("query", "url_rank", "clicks",
+                           (F.col("clicks") / total).alias("share"))
+
+
 # --- dictionary health ------------------------------------------------------
 
 def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

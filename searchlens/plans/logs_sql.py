@@ -128,6 +128,12 @@ FROM (SELECT TRY_CAST(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[
 QUALIFY pos <= 101
 """
 
+QUERY_RANK_CLICKS_SQL = _PARSED + """
+SELECT query, url_rank, count(*) AS clicks,
+       count(*) / sum(count(*)) OVER (PARTITION BY query) AS share
+FROM searches GROUP BY query, url_rank
+"""
+
 CLEAN_LEXICON_SQL = r"""
 SELECT w AS word, count(*) AS entries
 FROM (SELECT regexp_replace(word, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS w FROM lexicon)

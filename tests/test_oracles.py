@@ -29,6 +29,7 @@ PAIRS = {
     "personas": (logs.personas, logs_sql.PERSONAS_SQL),
     "user_page": (logs.user_page, logs_sql.USER_PAGE_SQL),
     "daily_hot_queries": (logs.daily_hot_queries, logs_sql.DAILY_HOT_QUERIES_SQL),
+    "query_rank_clicks": (logs.query_rank_clicks, logs_sql.QUERY_RANK_CLICKS_SQL),
     "clean_lexicon": (logs.clean_lexicon, logs_sql.CLEAN_LEXICON_SQL),
     "late_lines": (logs.late_lines, logs_sql.LATE_LINES_SQL),
     "hourly_query_counts": (logs.hourly_query_counts, logs_sql.HOURLY_QUERY_COUNTS_SQL),
