@@ -94,13 +94,14 @@ def json_integer_member(parsed: Column, name: str) -> Column:
 
 
 def strict_json_object(payload: Column) -> Column:
-    """The payload parsed as a variant when it is one strict JSON object."""
+    """The payload parsed as a variant when it is one strict JSON object.
+
+    A strict parse that succeeds on text ending in ``}`` (after white space)
+    has an object at the top; anything else is null.  Member lookups on the
+    result are null for a non-object, so no per-row schema is built.
+    """
     text = F.regexp_replace(payload, JSON_WS + "+\\z", "")
-    parsed = F.try_parse_json(payload)
-    return F.when(
-        text.endswith("}") & F.schema_of_variant(parsed).startswith("OBJECT"),
-        parsed,
-    )
+    return F.when(text.endswith("}"), F.try_parse_json(payload))
 
 
 def base_name(path: Column) -> Column:

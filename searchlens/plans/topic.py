@@ -61,13 +61,21 @@ def rejected_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _envelope_members(records: DataFrame, members: dict, keep: tuple = ()) -> DataFrame:
+    """Members of each record's strict JSON envelope, parsed once per record
+    (a generator keeps Catalyst from copying the parse into filters)."""
+    obj = strict_json_object(F.col("value").cast("string"))
+    fields = [fn(F.col("_obj"), name).alias(alias) for alias, (fn, name) in members.items()]
+    return (records.select(*keep, F.explode(F.array(obj)).alias("_obj"))
+            .select(*keep, *fields))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """File lines (source, byte offset) that reached the topic twice or more."""
-    recs = read_topic(spark, data_dir)
-    obj = strict_json_object(F.col("value").cast("string"))
-    keyed = recs.select(json_string_member(obj, "source").alias("source"),
-                        json_integer_member(obj, "offset").alias("file_offset"),
-                        "timestamp")
+    keyed = _envelope_members(read_topic(spark, data_dir),
+                              {"source": (json_string_member, "source"),
+                               "file_offset": (json_integer_member, "offset")},
+                              keep=("timestamp",))
     return (keyed.where(F.col("source").isNotNull() & F.col("file_offset").isNotNull())
             .groupBy("source", "file_offset")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"),
@@ -83,11 +91,10 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str,
     file_side = files.select(F.col("file_name").alias("source"),
                              strip_trailing_newlines(F.col("line")).alias("message"),
                              F.lit(1).alias("f"), F.lit(0).alias("t"))
-    obj = strict_json_object(F.col("value").cast("string"))
-    topic_side = read_topic(spark, data_dir).select(
-        json_string_member(obj, "source").alias("source"),
-        json_string_member(obj, "message").alias("message"),
-        F.lit(0).alias("f"), F.lit(1).alias("t"),
+    topic_side = _envelope_members(read_topic(spark, data_dir),
+                                   {"source": (json_string_member, "source"),
+                                    "message": (json_string_member, "message")}).select(
+        "source", "message", F.lit(0).alias("f"), F.lit(1).alias("t"),
     ).where(F.col("source").isNotNull() & F.col("message").isNotNull())
     sums = file_side.unionByName(topic_side).groupBy("source", "message").agg(
         F.sum("f").cast("bigint").alias("in_files"), F.sum("t").cast("bigint").alias("in_topic"))
