@@ -146,23 +146,25 @@ def glob_to_regex(pattern: str) -> str:
     return "".join(out)
 
 
+FOLDER_DATE = "/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\\z"
+FILE_HOUR = "/([0-9]{4}-[0-9]{2}-[0-9]{2})/clicks-([01][0-9]|2[0-3])\\.log\\z"
+
+
 def folder_date(path: Column) -> Column:
     """The date named by the folder that directly holds the file
-    (``.../YYYY-MM-DD/name``), or null."""
-    text = F.regexp_extract(path, "/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*\\z", 1)
-    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+    (``.../YYYY-MM-DD/name``), or null (also for impossible dates)."""
+    text = F.regexp_extract(path, FOLDER_DATE, 1)
+    return F.when(text != "", text.try_cast("date"))
 
 
 def file_hour_start(path: Column) -> Column:
     """Start of the hour a log file covers: folder date plus the HH of a
-    ``clicks-HH.log`` name; null for other names."""
-    hh = F.regexp_extract(path, "/clicks-([01][0-9]|2[0-3])\\.log\\z", 1)
-    day = folder_date(path)
-    return F.when(
-        (hh != "") & day.isNotNull(),
-        F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
-                             hh.cast("int"), F.lit(0), F.lit(0)),
-    )
+    ``clicks-HH.log`` name; null for other names.  Built as text and cast,
+    which uses Spark's own timestamp parser rather than a pattern."""
+    day = F.regexp_extract(path, FILE_HOUR, 1)
+    hh = F.regexp_extract(path, FILE_HOUR, 2)
+    stamp = F.concat(day, F.lit(" "), hh, F.lit(":00:00"))
+    return F.when(day != "", stamp.try_cast("timestamp_ntz"))
 
 
 def clock_seconds(time_text: Column) -> Column:

@@ -68,18 +68,17 @@ def with_positions(spark: SparkSession, values: DataFrame, col: str,
 
     The rows are range-partitioned and sorted, numbered within each
     partition, and shifted by the sizes of the partitions before them.  The
-    numbered rows are checkpointed first so that partition ids stay fixed
-    between counting and numbering.  Only one small row per partition is
+    partition id and in-partition index are written with the rows first, so
+    counting and numbering see the same values.  Only one small row per partition is
     broadcast, a size bounded by the partition count.  ``total``, if given,
     names a column holding n.
     """
-    from searchlens.session import checkpoint_root
+    from searchlens.session import materialize
 
-    checkpoint_root(spark)
     sorted_rows = values.repartitionByRange(col).sortWithinPartitions(col)
-    tagged = sorted_rows.select(
+    tagged = materialize(sorted_rows.select(
         "*", F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+        F.monotonically_increasing_id().alias("_mid")), "numbered")
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding,

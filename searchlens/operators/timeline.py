@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import file_hour_start, latest_time_at_or_before
+from searchlens.session import materialize
 
 
 def with_file_event_time(searches: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def sessionize(timed: DataFrame, gap_seconds: int = 1800, bucket: str = "hour")
     A crawler can own a large share of all clicks, so no step puts one
     user's clicks in one task:
 
-    1. clicks collapse to distinct (user, second) points with a partial count;
+    1. clicks collapse to (user, second, query) counts, then to (user,
+       second) points, each with a map-side partial count;
     2. points are ordered only within (user, hour bucket) windows;
     3. the gap before a bucket's first point comes from a window over one
        summary row per (user, bucket);
@@ -60,16 +62,17 @@ def sessionize(timed: DataFrame, gap_seconds: int = 1800, bucket: str = "hour")
     5. distinct queries per session are counted after a join on
        (user, second), which spreads a hot user over many tasks.
 
-    The projected clicks, the points and the flagged points are checkpointed
-    (to the session's checkpoint folder): each is read by several later
+    The (user, second, query) counts and the flagged points are written as
+    tables under the session's checkpoint folder: each is read by several later
     steps, and cutting the lineage keeps a lost executor from replaying the
     whole chain.
     """
     t = F.col("event_time")
-    clicks = timed.where(t.isNotNull()).select("user_id", "event_time", "query").checkpoint()
-    points = (clicks.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("clicks"))
-              .select("*", F.date_trunc(bucket, t).cast("timestamp_ntz").alias("_b"))
-              .checkpoint())
+    per_query = (timed.where(t.isNotNull())
+                 .groupBy("user_id", "event_time", "query").agg(F.count(F.lit(1)).alias("n")))
+    per_query = materialize(per_query, "clicks_per_second")
+    points = (per_query.groupBy("user_id", "event_time").agg(F.sum("n").alias("clicks"))
+              .select("*", F.date_trunc(bucket, t).cast("timestamp_ntz").alias("_b")))
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("event_time")
     per_user = Window.partitionBy("user_id").orderBy("_b")
     last_in_bucket = (points.groupBy("user_id", "_b").agg(F.max("event_time").alias("_last"))
@@ -81,8 +84,8 @@ def sessionize(timed: DataFrame, gap_seconds: int = 1800, bucket: str = "hour")
                .select("*", F.lag("event_time").over(in_bucket).alias("_prev"))
                .select("*", starts.alias("_start"))
                .select("user_id", "_b", "event_time", "clicks", "_start",
-                       F.max("_start").over(running).alias("_local_start"))
-               .checkpoint())
+                       F.max("_start").over(running).alias("_local_start")))
+    flagged = materialize(flagged, "session_starts")
 
     earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
     carry = (flagged.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
@@ -93,8 +96,8 @@ def sessionize(timed: DataFrame, gap_seconds: int = 1800, bucket: str = "hour")
 
     sessions = assigned.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"), F.sum("clicks").alias("clicks"))
-    distinct_queries = (clicks.join(assigned.select("user_id", "event_time", "session_start"),
-                                    ["user_id", "event_time"])
+    distinct_queries = (per_query.join(assigned.select("user_id", "event_time", "session_start"),
+                                       ["user_id", "event_time"])
                         .select("user_id", "session_start", "query").distinct()
                         .groupBy("user_id", "session_start")
                         .agg(F.count(F.lit(1)).alias("queries")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import counts, parse, rank, segment
 from searchlens.operators import timeline
+from searchlens.session import materialize
 from searchlens.sources import tables
 
 PERSONA_USER = "0917264358801234"
@@ -53,10 +54,10 @@ def segmented(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
 
 def term_counts_for(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
     """Term counts from (user, query) counts.  The counts feed both the
-    distinct queries to segment and the join, so they are checkpointed once:
+    distinct queries to segment and the join, so they are written once:
     otherwise Catalyst would answer "distinct queries" with a second pass
     over the raw log."""
-    uqc = uqc.checkpoint()
+    uqc = materialize(uqc, "user_query_counts")
     return counts.term_user_counts(uqc, segmented(spark, data_dir, uqc))
 
 
@@ -236,7 +237,7 @@ def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_vocabulary_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single Han characters segmentation fell back to, with occurrences."""
-    uqc = _uqc(spark, data_dir).checkpoint()
+    uqc = materialize(_uqc(spark, data_dir), "user_query_counts")
     seg = segmented(spark, data_dir, uqc)
     weighted = (uqc.join(seg, "query")
                 .select("user_id", "cnt", F.explode("terms").alias("term")))

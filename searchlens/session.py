@@ -14,7 +14,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "searchlens",
@@ -67,6 +67,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/searchlens/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and
+    read it back: the plan's lineage is cut, later steps scan the written
+    columns, and a lost executor never replays what came before.  One job,
+    where a reliable ``checkpoint()`` computes its input twice."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'materialized')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if path.startswith("file://"):
