@@ -18,19 +18,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows round-robin over the session's cores when the scan
+    yields fewer partitions than that.
+
+    A Parquet file is split at row-group boundaries, so a small file written
+    as one row group is read by one task and every row-wise step after it
+    (line parsing, JSON unwrapping, unzipping) would run on one core.  A
+    large input arrives in many splits and is returned unchanged, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines with the file each came from: ``file_name, line``."""
-    return read_table(spark, data_dir, "click_lines").select("file_name", "line")
+    return spread(read_table(spark, data_dir, "click_lines").select("file_name", "line"))
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dump of topic records: topic, partition, offset, timestamp, key, value."""
-    return read_table(spark, data_dir, "topic_records")
+    return spread(read_table(spark, data_dir, "topic_records"))
 
 
 def log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """A binary-file listing of archives: path, modification_time, length, content."""
-    return read_table(spark, data_dir, "log_archives")
+    return spread(read_table(spark, data_dir, "log_archives"))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
