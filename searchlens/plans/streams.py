@@ -20,7 +20,7 @@ from searchlens.sources import tables, topic
 from searchlens.streaming import live, pipeline
 from searchlens.streaming.deltas import DeltaStore
 
-ARCHIVE_FILES = 6
+ARCHIVE_FILES = 4
 FILES_PER_TRIGGER = 2
 BACKFILL = {"availableNow": True}
 QUARANTINE_SCHEMA = "partition int, offset bigint, payload string, reject_reason string"

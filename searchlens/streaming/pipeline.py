@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.functions.text import unwrap_message
 from searchlens.operators import counts, parse, segment
+from searchlens.sources.tables import spread
 from searchlens.streaming.deltas import DeltaStore
 
 COUNT_VIEWS: dict[str, list[tuple[str, str]]] = {
@@ -74,7 +75,7 @@ class CountBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id) or batch.isEmpty():
             return
-        parsed = parse.parse_lines(batch).persist()
+        parsed = parse.parse_lines(spread(batch)).persist()
         try:
             self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
             searches = parse.searches(parse.valid_records(parsed))
