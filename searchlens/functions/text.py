@@ -23,11 +23,6 @@ JSON_WS = "[ \\t\\n\\r]"
 CLOCK_TIME = "\\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
 
 
-def strip_trailing_ws(c: Column) -> Column:
-    """Remove trailing ASCII white space (CR of CRLF files included)."""
-    return F.regexp_replace(c, ASCII_WS + "+\\z", "")
-
-
 def strip_trailing_newlines(c: Column) -> Column:
     """Remove trailing carriage returns and line feeds only."""
     return F.regexp_replace(c, "[\\r\\n]+\\z", "")

@@ -28,7 +28,6 @@ from searchlens.functions.text import (
 )
 
 RECORD_COLUMNS = ["time", "user_id", "query", "url_rank", "click_order", "url"]
-REJECT_REASONS = ["no_message", "field_count", "short_query", "bad_int"]
 
 
 def scan_log_folder(lines: DataFrame, pattern: str = "*.log") -> DataFrame:

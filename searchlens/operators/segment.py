@@ -133,15 +133,3 @@ def segment_queries(queries: DataFrame, dictionary: DataFrame, stop_words: DataF
     gathered = flagged.groupBy("query").agg(
         F.array_sort(F.collect_list(F.when(keep, F.struct("idx", "wpos", "term")))).alias("_t"))
     return gathered.select("query", F.transform("_t", lambda x: x["term"]).alias("terms"))
-
-
-def single_han_fallbacks(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Single Han characters among term occurrences that are not dictionary
-    words -- where segmentation had to fall back -- with occurrences and
-    distinct users."""
-    singles = occurrences.where(F.col("term").rlike(SINGLE_HAN))
-    known = dictionary.select(F.col("word").alias("term"))
-    per_user = (singles.join(known, "term", "left_anti")
-                .groupBy("term", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    return per_user.groupBy("term").agg(F.sum("n").alias("cnt"),
-                                        F.count(F.lit(1)).alias("users"))

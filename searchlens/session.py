@@ -87,13 +87,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (used only for local-filesystem paths)."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
-
-
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions by value when Spark sends them to tasks.
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from searchlens.operators.counts import HOT_LIST_KEY
 
-VIEW_DB = {"user_query_counts": 0, "term_user_counts": 1, "query_counts": 2}
 STORE_COLUMNS = ["db", "zkey", "member", "score"]
 
 
