@@ -2,8 +2,9 @@
 
 Steps:
 
-1. parse every input line; rejected lines go to a ``quarantine`` table with
-   their reason, and the job carries on;
+1. parse every input line once (a narrow projection is persisted for the
+   next two steps); rejected lines go to a ``quarantine`` table with their
+   reason, and the job carries on;
 2. searches are counted per (user, query) and written as
    ``user_query_counts``;
 3. ``query_counts`` and ``term_user_counts`` are derived from that written
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from searchlens.operators import counts, parse, segment
 from searchlens.session import work_dir
@@ -31,9 +33,20 @@ def write_count_views(spark: SparkSession, lines: DataFrame, dictionary: DataFra
     paths = {name: f"{out}/{name}" for name in
              ("quarantine", "user_query_counts", "query_counts", "term_user_counts")}
     parsed = parse.parse_lines(lines)
-    parse.rejected(parsed, keep).write.mode("overwrite").parquet(paths["quarantine"])
-    searches = parse.searches(parse.valid_records(parsed))
-    counts.user_query_counts(searches).write.mode("overwrite").parquet(paths["user_query_counts"])
+    bad = F.col("reject_reason").isNotNull()
+    # One narrow projection serves both outputs, so the raw lines are read and
+    # parsed once: rejected rows keep their provenance, valid rows only the
+    # user and the query.
+    narrow = parsed.select(
+        *[F.when(bad, F.col(c)).alias(c) for c in keep], "reject_reason",
+        "user_id", "query").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parse.rejected(narrow, keep).write.mode("overwrite").parquet(paths["quarantine"])
+        searches = parse.searches(narrow.where(~bad))
+        (counts.user_query_counts(searches)
+         .write.mode("overwrite").parquet(paths["user_query_counts"]))
+    finally:
+        narrow.unpersist()
     uqc = spark.read.parquet(paths["user_query_counts"])
     counts.query_counts_from_user_counts(uqc).write.mode("overwrite").parquet(paths["query_counts"])
     terms = segment.segment_queries(uqc.select("query").distinct(), dictionary, stop_words)
