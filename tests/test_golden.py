@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import counts, parse, rank, segment
 
+# The log, users and words below are made up for the test.
 DICTIONARY = ["北京", "上海", "天气", "大学", "北京大学"]
 STOP_WORDS = ["的"]
 GOLDEN = [

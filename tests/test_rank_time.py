@@ -74,6 +74,7 @@ def brute_sessions(clicks, gap=1800):
 
 
 def test_sessions_match_brute_force(spark):
+    # Made-up clicks: a crawler and a few users.
     rng = random.Random(5)
     base = dt.datetime(2026, 12, 1, 0, 0, 0)
     clicks = []
