@@ -109,22 +109,27 @@ class DeltaStore:
 
     # --- reading -----------------------------------------------------------
 
+    def _read_batches(self, name: str, ids: list[int]) -> DataFrame | None:
+        """The folders of the given batches only, each opened by its path, so
+        the cost of listing does not grow with every batch ever written."""
+        paths = [f"{self.root}/{name}/batch_id={i}" for i in ids
+                 if self._exists(f"{name}/batch_id={i}")]
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
     def outputs(self, name: str, schema: str) -> DataFrame:
         """Rows of a per-batch output over every committed batch, with batch_id."""
-        ids = self.committed_ids()
-        if not ids or not self._exists(name):
+        df = self._read_batches(name, self.committed_ids())
+        if df is None:
             return self.spark.createDataFrame([], "batch_id bigint, " + schema)
-        df = self.spark.read.parquet(f"{self.root}/{name}")
-        return df.where(F.col("batch_id").isin(ids)).withColumn(
-            "batch_id", F.col("batch_id").cast("bigint"))
+        return df
 
     def _stored_deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
         ids = [i for i in self.committed_ids() if i > after and (upto is None or i <= upto)]
-        if not ids or not self._exists("deltas"):
-            return None
-        df = self.spark.read.parquet(f"{self.root}/deltas")
-        return df.where(F.col("batch_id").isin(ids)).select(
-            F.col("batch_id").cast("bigint"), *STORED)
+        df = self._read_batches("deltas", ids)
+        return None if df is None else df.select("batch_id", *STORED)
 
     def batch_deltas(self, view: str, after: int = -1) -> DataFrame:
         """Committed deltas of ``view`` with ``batch_id`` (batches > ``after``)."""

@@ -35,6 +35,9 @@ COUNT_VIEWS: dict[str, list[tuple[str, str]]] = {
 }
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+# Fold committed batches into a snapshot after this many batches, so readers
+# scan one snapshot plus a bounded number of recent batch folders.
+DEFAULT_COMPACT_EVERY = 360
 
 ViewFn = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -54,15 +57,19 @@ class CountBatches:
     ``extra_views`` maps a further summed view (declared in the store) to a
     function of ``(searches, term_occurrences)``; ``extra_outputs`` maps an
     unsummed per-batch output to such a function.  ``on_written`` runs after a
-    batch's output is written and before its commit marker.
+    batch's output is written and before its commit marker.  Every
+    ``compact_every`` batches the committed batches are folded into a
+    snapshot (compaction is idempotent, so a replay repeats it harmlessly).
     """
 
     def __init__(self, spark: SparkSession, store: DeltaStore, dictionary_path: str,
                  stops_path: str, max_len: int, carry: tuple[str, ...],
                  extra_views: dict[str, ViewFn] | None = None,
                  extra_outputs: dict[str, ViewFn] | None = None,
-                 on_written: Callable[[int], None] | None = None):
+                 on_written: Callable[[int], None] | None = None,
+                 compact_every: int | None = DEFAULT_COMPACT_EVERY):
         self.spark = spark
+        self.compact_every = compact_every
         self.store = store
         self.dictionary_path = dictionary_path
         self.stops_path = stops_path
@@ -105,6 +112,8 @@ class CountBatches:
             self.store.commit(batch_id)
         finally:
             parsed.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact(batch_id)
 
 
 def prepare_dictionary(spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame,
@@ -123,12 +132,13 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
                         extra_views: dict[str, ViewFn] | None = None,
                         extra_outputs: dict[str, ViewFn] | None = None,
                         on_written: Callable[[int], None] | None = None,
-                        query_name: str | None = None) -> StreamingQuery:
+                        query_name: str | None = None,
+                        compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Start the counting job over a streaming DataFrame of lines."""
     spark = lines.sparkSession
     dict_path, stops_path, max_len = prepare_dictionary(spark, lexicon, stop_words, store.root)
     body = CountBatches(spark, store, dict_path, stops_path, max_len, carry,
-                        extra_views, extra_outputs, on_written)
+                        extra_views, extra_outputs, on_written, compact_every)
     writer = (lines.writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))

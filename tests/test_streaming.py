@@ -114,6 +114,21 @@ def test_stream_survives_a_crash_between_write_and_commit(spark, archive):
     assert {r["reject_reason"] for r in bad.collect()} == {"no_message", "bad_int"}
 
 
+def test_stream_compacts_as_it_runs(spark, archive):
+    folder, records = archive
+    store = pipeline.count_store(spark, f"{folder}/compacting-store")
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    stops = spark.createDataFrame([("的",)], "word string")
+    stream = topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1)
+    q = pipeline.start_counts_stream(pipeline.topic_lines(stream), store,
+                                     f"{folder}/compacting-checkpoint", words, stops,
+                                     carry=("partition", "offset", "payload"),
+                                     trigger={"availableNow": True}, compact_every=2)
+    q.awaitTermination()
+    assert store.snapshot_id() >= 1
+    assert rows_of(pipeline.store_as_views(store)) == rows_of(batch_views(spark, records))
+
+
 def test_live_counts_and_board(spark, archive):
     folder, records = archive
     lines = pipeline.topic_lines(topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1))
