@@ -17,8 +17,9 @@ The work is a chain of joins and aggregations, all JVM-side:
   is semi-joined to the dictionary -- Catalyst broadcasts the dictionary when
   its statistics say it is small and shuffles both sides when it is not, so
   no dictionary size is assumed;
-* the longest match per position is gathered into one small map per run, and
-  a higher-order ``aggregate`` walks the run greedily;
+* the matches are gathered into one small list per run, and a higher-order
+  ``aggregate`` walks the run greedily, taking the longest match at each
+  position it visits;
 * runs are joined back to their queries, stop words are removed with a join,
   and terms are reassembled in order per query.
 """
@@ -63,13 +64,15 @@ def longest_han_word(dictionary: DataFrame) -> int:
     return int(row["n"] or 1)
 
 
-def _greedy_walk(piece: Column, best: Column) -> Column:
-    """Forward maximum matching over one Han run, given a map from start
-    position to the longest dictionary match there."""
+def _greedy_walk(piece: Column, matches: Column) -> Column:
+    """Forward maximum matching over one Han run, given the run's dictionary
+    matches as (pos, width) pairs.  The longest match is looked up only at
+    the positions the walk visits."""
     n = F.length(piece)
 
     def step(acc: Column, i: Column) -> Column:
-        width = F.coalesce(F.try_element_at(best, i), F.lit(1))
+        here = F.transform(F.filter(matches, lambda m: m["pos"] == i), lambda m: m["width"])
+        width = F.coalesce(F.array_max(here), F.lit(1))
         moved = F.struct((i + width).alias("nxt"),
                          F.array_append(acc["out"], piece.substr(i + 1, width)).alias("out"))
         return F.when(i == acc["nxt"], moved).otherwise(acc)
@@ -92,15 +95,15 @@ def segment_runs(runs: DataFrame, dictionary: DataFrame, max_len: int) -> DataFr
             .alias("width"))
         cands = cands.select("*", piece.substr(F.col("pos") + 1, F.col("width")).alias("cand"))
         matched = cands.join(words, "cand", "left_semi")
-        best = matched.groupBy("piece", "pos").agg(F.max("width").alias("width"))
-        cuts = best.groupBy("piece").agg(
-            F.map_from_entries(F.collect_list(F.struct("pos", "width"))).alias("best"))
-        with_cuts = runs.join(cuts, "piece", "left")
-        best_col = F.col("best")
+        found = matched.groupBy("piece").agg(
+            F.collect_list(F.struct("pos", "width")).alias("matches"))
+        with_matches = runs.join(found, "piece", "left")
+        matches = F.coalesce(F.col("matches"),
+                             F.array().cast("array<struct<pos:int,width:int>>"))
     else:
-        with_cuts = runs
-        best_col = F.lit(None).cast("map<int,int>")
-    return with_cuts.select("piece", _greedy_walk(piece, best_col).alias("words"))
+        with_matches = runs
+        matches = F.array().cast("array<struct<pos:int,width:int>>")
+    return with_matches.select("piece", _greedy_walk(piece, matches).alias("words"))
 
 
 def segment_queries(queries: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
