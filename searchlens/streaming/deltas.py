@@ -49,7 +49,7 @@ class DeltaStore:
 
     # --- markers ----------------------------------------------------------
 
-    def _ids(self, rel: str, prefix: str) -> list[int]:
+    def ids_in(self, rel: str, prefix: str) -> list[int]:
         path = self._Path(f"{self.root}/{rel}")
         if not self._fs.exists(path):
             return []
@@ -60,20 +60,20 @@ class DeltaStore:
                 out.append(int(name[len(prefix):]))
         return sorted(out)
 
-    def _touch(self, rel: str) -> None:
+    def touch(self, rel: str) -> None:
         self._fs.create(self._Path(f"{self.root}/{rel}"), True).close()
 
     def _exists(self, rel: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/{rel}"))
 
     def committed_ids(self) -> list[int]:
-        return self._ids("_commits", "batch_id=")
+        return self.ids_in("_commits", "batch_id=")
 
     def is_committed(self, batch_id: int) -> bool:
         return self._exists(f"_commits/batch_id={batch_id}")
 
     def snapshot_id(self) -> int:
-        done = self._ids("_snapshots/_done", "upto=")
+        done = self.ids_in("_snapshots/_done", "upto=")
         return done[-1] if done else -1
 
     # --- layout conversion -------------------------------------------------
@@ -105,11 +105,11 @@ class DeltaStore:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
     def commit(self, batch_id: int) -> None:
-        self._touch(f"_commits/batch_id={batch_id}")
+        self.touch(f"_commits/batch_id={batch_id}")
 
     # --- reading -----------------------------------------------------------
 
-    def _read_batches(self, name: str, ids: list[int]) -> DataFrame | None:
+    def read_batches(self, name: str, ids: list[int]) -> DataFrame | None:
         """The folders of the given batches only, each opened by its path, so
         the cost of listing does not grow with every batch ever written."""
         paths = [f"{self.root}/{name}/batch_id={i}" for i in ids
@@ -121,14 +121,14 @@ class DeltaStore:
 
     def outputs(self, name: str, schema: str) -> DataFrame:
         """Rows of a per-batch output over every committed batch, with batch_id."""
-        df = self._read_batches(name, self.committed_ids())
+        df = self.read_batches(name, self.committed_ids())
         if df is None:
             return self.spark.createDataFrame([], "batch_id bigint, " + schema)
         return df
 
     def _stored_deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
         ids = [i for i in self.committed_ids() if i > after and (upto is None or i <= upto)]
-        df = self._read_batches("deltas", ids)
+        df = self.read_batches("deltas", ids)
         return None if df is None else df.select("batch_id", *STORED)
 
     def batch_deltas(self, view: str, after: int = -1) -> DataFrame:
@@ -175,5 +175,5 @@ class DeltaStore:
             return snap
         (stored.write.mode("overwrite").partitionBy("view")
          .parquet(f"{self.root}/_snapshots/upto={upto}"))
-        self._touch(f"_snapshots/_done/upto={upto}")
+        self.touch(f"_snapshots/_done/upto={upto}")
         return upto

@@ -6,6 +6,11 @@ store, and each micro-batch emits only the keys whose count changed, with
 their new totals.  The sink writes those rows under the batch id
 (overwritten on replay) and then a commit marker.
 
+Running counts only grow, so a key's latest total is its largest emitted
+value.  Every ``compact_every`` batches the sink folds the updates into a
+snapshot of totals (the largest value per key), and readers take the newest
+snapshot plus the updates after it, so reading never scans every batch.
+
 A leaderboard is maintained from the same rows.  Counts only grow, so a key
 that did not change in this batch and was not on the previous board cannot
 overtake the 101 keys that beat it before.  The new board is therefore the
@@ -22,14 +27,48 @@ from pyspark.sql.streaming import StreamingQuery
 from searchlens.operators import rank
 from searchlens.streaming.deltas import DeltaStore
 
+SNAPSHOTS = "totals"
+
+
+def _snapshot_id(store: DeltaStore) -> int:
+    done = store.ids_in(f"{SNAPSHOTS}/_done", "upto=")
+    return done[-1] if done else -1
+
+
+def _totals(store: DeltaStore, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    """Largest emitted value per key: newest snapshot plus later updates."""
+    snap = _snapshot_id(store)
+    ids = [i for i in store.committed_ids() if i > snap and (upto is None or i <= upto)]
+    parts = []
+    updates = store.read_batches("updates", ids)
+    if updates is not None:
+        parts.append(updates.select(*keys, "cnt"))
+    if snap >= 0:
+        parts.append(store.spark.read.parquet(f"{store.root}/{SNAPSHOTS}/upto={snap}")
+                     .select(*keys, "cnt"))
+    if not parts:
+        return None
+    unioned = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return unioned.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
+
 
 class LiveSink:
     def __init__(self, store: DeltaStore, keys: list[str], board_size: int | None,
-                 tie: str | None):
+                 tie: str | None, compact_every: int | None = 360):
         self.store = store
         self.keys = keys
         self.board_size = board_size
         self.tie = tie
+        self.compact_every = compact_every
+
+    def compact(self, upto: int) -> None:
+        if upto <= _snapshot_id(self.store):
+            return
+        totals = _totals(self.store, self.keys, upto)
+        if totals is None:
+            return
+        totals.write.mode("overwrite").parquet(f"{self.store.root}/{SNAPSHOTS}/upto={upto}")
+        self.store.touch(f"{SNAPSHOTS}/_done/upto={upto}")
 
     def previous_board(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         earlier = [i for i in self.store.committed_ids() if i < batch_id]
@@ -56,17 +95,20 @@ class LiveSink:
             self.store.commit(batch_id)
         finally:
             updates.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
 
 def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: str,
                       board_size: int | None = None, tie: str | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      compact_every: int | None = 360) -> StreamingQuery:
     """Keep all-time counts per ``keys`` over a streaming DataFrame."""
     spark = rows.sparkSession
     store = DeltaStore(spark, root, {})
     totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
     return (totals.writeStream.outputMode("update")
-            .foreachBatch(LiveSink(store, keys, board_size, tie))
+            .foreachBatch(LiveSink(store, keys, board_size, tie, compact_every))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())
@@ -74,9 +116,10 @@ def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: s
 
 def live_totals(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """The newest total of every key over the committed batches."""
-    store = DeltaStore(spark, root, {})
-    updates = store.outputs("updates", schema + ", cnt bigint")
-    return updates.groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    totals = _totals(DeltaStore(spark, root, {}), keys)
+    if totals is None:
+        return spark.createDataFrame([], schema + ", cnt bigint")
+    return totals
 
 
 def latest_board(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -134,7 +134,8 @@ def test_live_counts_and_board(spark, archive):
     lines = pipeline.topic_lines(topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1))
     searches = parse.searches(parse.valid_records(parse.parse_lines(lines)))
     q = live.start_live_counts(searches, ["query"], f"{folder}/live", f"{folder}/live-checkpoint",
-                               board_size=3, tie="query", trigger={"availableNow": True})
+                               board_size=3, tie="query", trigger={"availableNow": True},
+                               compact_every=2)
     q.awaitTermination()
     batch_lines = pipeline.topic_lines(topic.read_topic_dump(records, "clicklog"))
     exact = counts.query_counts(parse.searches(parse.valid_records(parse.parse_lines(batch_lines))))
