@@ -62,13 +62,20 @@ EXTRA_VIEWS = {
 }
 
 
+EXTRA_VIEW_FNS = {"hourly_query_counts": _hourly, "term_counts": _term_totals}
+EXTRA_OUTPUT_FNS = {"user_sketch": _user_sketch}
+
+
 def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int | None = None,
-                     files_per_trigger: int = FILES_PER_TRIGGER) -> DeltaStore:
+                     files_per_trigger: int = FILES_PER_TRIGGER,
+                     extras: tuple[str, ...] = ()) -> DeltaStore:
     """Run the counting job over the whole topic; returns its delta store.
 
-    With ``fail_once_after`` the first run stops with an error after that
-    batch's output is written but before its commit, and the job is started
-    again from the same checkpoint, as an operator would after a crash.
+    ``extras`` names further per-batch outputs to keep besides the three
+    views (``hourly_query_counts``, ``term_counts``, ``user_sketch``).  With
+    ``fail_once_after`` the first run stops with an error after that batch's
+    output is written but before its commit, and the job is started again
+    from the same checkpoint, as an operator would after a crash.
     """
     folder = work_dir(spark, "topic_counts")
     store = pipeline.count_store(spark, f"{folder}/store", EXTRA_VIEWS)
@@ -87,8 +94,9 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
             lines, store, checkpoint, tables.lexicon(spark, data_dir),
             tables.stop_words(spark, data_dir), carry=("partition", "offset", "payload"),
             trigger=BACKFILL,
-            extra_views={"hourly_query_counts": _hourly, "term_counts": _term_totals},
-            extra_outputs={"user_sketch": _user_sketch}, on_written=crash_once)
+            extra_views={k: f for k, f in EXTRA_VIEW_FNS.items() if k in extras},
+            extra_outputs={k: f for k, f in EXTRA_OUTPUT_FNS.items() if k in extras},
+            on_written=crash_once)
         q.awaitTermination()
 
     try:
@@ -131,18 +139,19 @@ def stream_term_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_topic_counts(spark, data_dir).totals("hourly_query_counts")
+    return run_topic_counts(spark, data_dir, extras=("hourly_query_counts",)).totals(
+        "hourly_query_counts")
 
 
 def stream_hot_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = run_topic_counts(spark, data_dir).totals("term_counts")
+    totals = run_topic_counts(spark, data_dir, extras=("term_counts",)).totals("term_counts")
     return rank.top_k(totals, HOT_DEPTH, "cnt", "term").select(
         F.col("pos").cast("int"), "term", "cnt")
 
 
 def stream_approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct searching users from the union of per-batch HLL sketches."""
-    store = run_topic_counts(spark, data_dir)
+    store = run_topic_counts(spark, data_dir, extras=("user_sketch",))
     sketches = store.outputs("user_sketch", "sketch binary")
     return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
                         .alias("users"))
