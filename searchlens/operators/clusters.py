@@ -7,6 +7,10 @@ distance groups users by cosine similarity of interests.  Everything runs
 in Spark ML: the vectors never leave the executors, and k-means iterates
 with distributed passes.
 
+Cluster centres are dense vectors of ``features`` doubles that every task
+receives each iteration, so the hash space is kept at 2**16: a few hundred
+kilobytes per centre, while collisions barely move coarse persona clusters.
+
 Each cluster is described by its most used terms, computed with a
 per-cluster top-k over (cluster, term) totals.
 """
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators import rank
+from searchlens.session import materialize
 
 
 def user_term_sets(term_user_counts: DataFrame) -> DataFrame:
@@ -27,11 +32,16 @@ def user_term_sets(term_user_counts: DataFrame) -> DataFrame:
     return term_user_counts.groupBy("user_id").agg(F.collect_set("term").alias("terms"))
 
 
-def cluster_users(term_user_counts: DataFrame, k: int = 8, features: int = 1 << 18,
-                  seed: int = 7, max_iter: int = 20, top_terms: int = 5) -> DataFrame:
+def cluster_users(term_user_counts: DataFrame, k: int = 8, features: int = 1 << 16,
+                  seed: int = 7, max_iter: int = 15, top_terms: int = 5) -> DataFrame:
     """``user_id, cluster, cluster_users, cluster_terms`` for every user with
-    at least one term."""
-    users = user_term_sets(term_user_counts)
+    at least one term.
+
+    The counts are written once first: fitting IDF, fitting k-means, assigning
+    clusters and describing them each read them again.
+    """
+    term_user_counts = materialize(term_user_counts, "term_user_counts")
+    users = materialize(user_term_sets(term_user_counts), "user_terms")
     model = Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=features, binary=True),
         IDF(inputCol="tf", outputCol="tfidf"),
