@@ -134,8 +134,12 @@ def segment_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = folder_searches(spark, data_dir)
-    seg = segmented(spark, data_dir, counts.user_query_counts(s))
+    """One row per term occurrence per search.  The searches (user and query
+    only) are written once, since they feed both the distinct queries to
+    segment and the join."""
+    s = materialize(folder_searches(spark, data_dir).select("user_id", "query"), "searches")
+    seg = segment.segment_queries(s.select("query").distinct(), dictionary(spark, data_dir),
+                                  stops(spark, data_dir))
     return counts.term_occurrences(s, seg)
 
 
