@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "searchlens",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small shuffle outputs that feed CPU-heavy steps (segmentation
+        # candidates, session windows) stay spread over several tasks.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
