@@ -64,3 +64,14 @@ def count_views_job(spark: SparkSession, lines: DataFrame, dictionary: DataFrame
                     stop_words: DataFrame, job: str, keep=("file_name", "line")) -> DataFrame:
     paths = write_count_views(spark, lines, dictionary, stop_words, work_dir(spark, job), keep)
     return read_views(spark, paths).select(*counts.VIEW_COLUMNS).where(F.col("cnt") > 0)
+
+
+def count_log_folder(spark: SparkSession, folder: str, lexicon: DataFrame,
+                     stop_words: DataFrame, pattern: str = "*.log") -> DataFrame:
+    """The count-views job over a folder of log files on shared storage:
+    every line of every file matching ``pattern`` (found recursively)."""
+    from searchlens.sources.logfolder import read_log_folder
+
+    return count_views_job(spark, read_log_folder(spark, folder, pattern),
+                           segment.clean_lexicon(lexicon).select("word"),
+                           segment.clean_stop_words(stop_words), "count_log_folder")

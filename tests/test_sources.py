@@ -79,3 +79,22 @@ def test_envelopes_round_trip(spark):
     back = env.select("message", unwrap_message(F.col("value")).alias("back")).collect()
     assert all(r["message"] == r["back"] for r in back)
     assert sorted(r["message"] for r in back) == sorted(["a\tb \"q\" \\ é 😀", "", "﻿x", "tail"])
+
+
+def test_count_a_log_folder_on_disk(spark, tmp_path):
+    from searchlens.plans import jobs
+
+    root = str(tmp_path / "logs")
+    # Made-up log lines: two searches, one empty query, one broken line, a rotated copy.
+    write(f"{root}/2026-12-01/clicks-00.log",
+          "00:00:01\tu1\t[北京天气]\t1 2\tx\r\n00:00:02\tu1\t[北京天气]\t1 2\tx\r\n"
+          "00:00:03\tu2\t[]\t1 2\tx\r\nbroken line\r\n".encode())
+    write(f"{root}/2026-12-01/clicks-00.log.1", "00:00:01\tu9\t[北京]\t1 2\tx\n".encode())
+    words = spark.createDataFrame([("北京",), ("天气",)], "word string")
+    stops = spark.createDataFrame([("的",)], "word string")
+    views = jobs.count_log_folder(spark, root, words, stops)
+    assert sorted(tuple(r) for r in views.collect()) == sorted([
+        ("query_counts", "hotwordlist", "北京天气", 2),
+        ("user_query_counts", "u1", "北京天气", 2),
+        ("term_user_counts", "北京", "u1", 2),
+        ("term_user_counts", "天气", "u1", 2)])
