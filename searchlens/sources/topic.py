@@ -23,19 +23,25 @@ RECORD_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
 
 def kafka_reader_options(servers: str, topic: str, starting_offsets: str = "earliest",
+                         max_offsets_per_trigger: int | None = None,
                          **extra: str) -> dict[str, str]:
-    """Options for the Kafka source: one topic from a given start."""
+    """Options for the Kafka source: one topic from a given start.  A bound
+    on offsets per trigger keeps each micro-batch (which the counting job
+    persists while it writes) a predictable size."""
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
             "startingOffsets": starting_offsets}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     opts.update(extra)
     return opts
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str,
                starting_offsets: str = "earliest", streaming: bool = True,
-               **extra: str) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, **extra: str) -> DataFrame:
     """Subscribe to ``topic`` on a Kafka cluster, as a stream or a batch."""
-    opts = kafka_reader_options(servers, topic, starting_offsets, **extra)
+    opts = kafka_reader_options(servers, topic, starting_offsets,
+                                max_offsets_per_trigger if streaming else None, **extra)
     reader = spark.readStream if streaming else spark.read
     if not streaming and "endingOffsets" not in opts:
         opts["endingOffsets"] = "latest"

@@ -50,6 +50,8 @@ def test_connector_options():
     read = topic.kafka_reader_options("broker:9092", "clicklog", "earliest")
     assert read == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "clicklog",
                     "startingOffsets": "earliest"}
+    bounded = topic.kafka_reader_options("broker:9092", "clicklog", max_offsets_per_trigger=50000)
+    assert bounded["maxOffsetsPerTrigger"] == "50000"
     write_opts = topic.kafka_writer_options("broker:9092", "clicklog")
     assert write_opts["kafka.compression.type"] == "gzip"
     assert write_opts["kafka.acks"] == "1"
