@@ -56,3 +56,13 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         archives.unpack_archives(tables.log_archives(spark, data_dir)))
     archive_uqc = counts.user_query_counts(parse.search_records(archive_lines))
     return counts.merge_counts([folder_uqc, archive_uqc], ["user_id", "query"])
+
+
+def archive_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 101 hottest queries of the archived logs, for comparing older weeks
+    with the live folder's hot list."""
+    from searchlens.operators import rank
+
+    lines = archives.archive_lines(archives.unpack_archives(tables.log_archives(spark, data_dir)))
+    qc = counts.query_counts(parse.search_records(lines))
+    return rank.top_k(qc, 101, "cnt", "query").select(F.col("pos").cast("int"), "query", "cnt")

@@ -122,3 +122,19 @@ def test_consistency_finds_disagreements(spark):
     got = sorted(tuple(r) for r in store.consistency(dump).collect())
     assert got == [("b", 5.0, 4.0), ("c", 0.0, 1.0)]
     assert store.store_views(dump).where(F.col("view") == "query_counts").count() == 2
+
+
+def test_archive_hot_queries_match_a_count_of_the_archived_lines(spark, small_dir):
+    from searchlens.operators import parse
+    from searchlens.plans import archives as plans
+    from searchlens.sources import tables
+
+    lines = archives.archive_lines(archives.unpack_archives(tables.log_archives(spark, small_dir)))
+    exact = {}
+    for r in parse.search_records(lines).select("query").collect():
+        exact[r["query"]] = exact.get(r["query"], 0) + 1
+    by_query = sorted(exact.items(), key=lambda kv: kv[0].encode("utf-8"), reverse=True)
+    ranked = sorted(by_query, key=lambda kv: -kv[1])[:101]
+    got = plans.archive_hot_queries(spark, small_dir).orderBy("pos").collect()
+    assert [(r["query"], r["cnt"]) for r in got] == ranked
+    assert [r["pos"] for r in got] == list(range(1, len(ranked) + 1))
