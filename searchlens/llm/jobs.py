@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import archive, language, packing, pieces, quality
+from searchlens.llm import (archive, hosts, language, neighbours, packing, pieces, quality,
+                            similar_texts)
 from searchlens.session import work_dir
 from searchlens.sources.tables import read_table
 
@@ -38,6 +39,14 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.fails_base(m).alias("base_failed"),
         (~quality.fails_base(m) & (F.col("quality") >= 0.5)).alias("kept"), "quality")
 
+ADDRESS_RULES = [
+    hosts.Rule("allow", "org", "/"),
+    hosts.Rule("block", "example.org", "/es/"),
+    hosts.Rule("block", "example.org", "/en/1"),
+    hosts.Rule("allow", "com", "/fr/"),
+    hosts.Rule("block", "com", "/de/"),
+]
+
 
 def _tokenizer(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
@@ -72,3 +81,20 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "n_corrected")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate documents that each document is in."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_texts.similar_classes(docs)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address, by rule or by its host's links."""
+    return hosts.judge_pages(read_table(spark, data_dir, "pages"), ADDRESS_RULES)
