@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import (archive, hosts, language, neighbours, packing, pieces, quality,
-                            similar_texts)
+                            repeated_lines, similar_texts)
 from searchlens.session import work_dir
 from searchlens.sources.tables import read_table
 
@@ -98,3 +98,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's address, by rule or by its host's links."""
     return hosts.judge_pages(read_table(spark, data_dir, "pages"), ADDRESS_RULES)
+
+
+def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line of the corpus,
+    exactly or with up to two edits, and where that line stands."""
+    found = repeated_lines.find_repeated_lines(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("like_key", "like_doc_id")
