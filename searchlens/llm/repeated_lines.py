@@ -40,8 +40,17 @@ def _lines(docs: DataFrame) -> DataFrame:
         "line", F.length("line").alias("chars"), F.xxhash64("line").alias("h"))
 
 
-def _similar(one: Column, other: Column) -> Column:
-    return F.levenshtein(one, other, EDITS) >= 0
+def _letters(line: Column) -> Column:
+    """How often eight common letters stand in the line."""
+    return F.array(*[F.length(line) - F.length(F.replace(line, F.lit(x))) for x in "eatinosr"])
+
+
+def _similar(line: Column, letters: Column, line2: Column, letters2: Column) -> Column:
+    """Within ``EDITS`` of each other.  An edit changes two letters' counts by
+    one at most; few other pairs pass that test and are compared in full."""
+    apart = F.aggregate(F.zip_with(letters, letters2, lambda x, y: F.abs(x - y)), F.lit(0),
+                        lambda total, x: total + x)
+    return F.when(apart <= 2 * EDITS, F.levenshtein(line, line2, EDITS) >= 0).otherwise(False)
 
 
 def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) -> DataFrame:
@@ -56,26 +65,28 @@ def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) ->
         F.min("i").alias("i"), F.min("place").alias("place")), "members")
     wanted = materialize(members.select("h").distinct(), "wanted")
     texts = materialize(lines.select("h", "line").join(_small(wanted), "h")
-                        .groupBy("h").agg(F.min("line").alias("line")), "texts")
-    rows = members.join(texts, "h").select("k", "h", "place", "line", (F.col("i") < own).alias("own"))
+                        .groupBy("h").agg(F.min("line").alias("line"))
+                        .withColumn("letters", _letters(F.col("line"))), "texts")
+    rows = members.join(texts, "h").select("k", "h", "place", "line", "letters", (F.col("i") < own).alias("own"))
     # Lines like the first of their group are settled by it, so a family of
     # thousands makes as many links, not all its pairs.
     first = materialize(rows.where("own").groupBy("k").agg(F.min_by(
-        F.struct("h", "place", "line"), "place").alias("first")), "first")
+        F.struct("h", "place", "line", "letters"), "place").alias("first")), "first")
     rows = materialize(rows.join(first, "k").select(
-        "*", _similar(F.col("line"), F.col("first.line")).alias("settled")), "rows")
+        "*", _similar(*map(F.col, ("line", "letters", "first.line", "first.letters")))
+        .alias("settled")), "rows")
     led = rows.where("settled AND h <> first.h").select(
         "h", "place", F.col("first.h").alias("h2"), F.col("first.place").alias("place2"))
-    one = rows.where("own").select("k", "h", "place", "line", "settled")
+    one = rows.where("own").select("k", "h", "place", "line", "letters", "settled")
     other = rows.where("NOT settled").select("k", *[F.col(c).alias(f"{c}2") for c in
-                                                     ("h", "place", "line", "own")])
+                                                     ("h", "place", "line", "letters", "own")])
+    similar = _similar(*map(F.col, ("line", "letters", "line2", "letters2")))
     # Every pair with a line that is not settled, whichever of the two is shorter.
     rest = one.join(other, "k").where(
         (F.col("settled") | ~F.col("own2") | (F.col("h") < F.col("h2")))
-        & _similar(F.col("line"), F.col("line2"))).select("h", "place", "h2", "place2")
-    probes = rows.where("NOT own AND settled").select("k", "h", "place", "line")
-    rest = rest.union(probes.join(other.where("own2"), "k").where(
-        _similar(F.col("line"), F.col("line2"))).select("h", "place", "h2", "place2"))
+        & similar).select("h", "place", "h2", "place2")
+    probes = rows.where("NOT own AND settled").select("k", "h", "place", "line", "letters")
+    rest = rest.union(probes.join(other.where("own2"), "k").where(similar).select("h", "place", "h2", "place2"))
     links = led.union(rest).where("h <> h2")
     later = F.col("place") > F.col("place2")
     return links.select(F.when(later, F.col("h")).otherwise(F.col("h2")).alias("h"),
