@@ -32,7 +32,7 @@ NEVER = np.iinfo(np.int64).max
 #: Segments beyond this many characters merge one by one, with a heap.
 LONG = 128
 #: Known segments that a task keeps before it starts afresh.
-MOST_KNOWN = 400_000
+MOST_KNOWN = 800_000
 
 
 class PieceMerger:
@@ -70,6 +70,7 @@ class PieceMerger:
         self.merged = np.array([table[k][0] for k in keys.tolist()] + [-1], np.int64)
         self.rank = np.array([table[k][1] for k in keys.tolist()] + [NEVER], np.int64)
         self.separable = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)
+        self.shared = list(range(self.size))  # one object for each id, in all segments
         self.known: dict[str, tuple[int, ...]] = {}
         self.forget()
 
@@ -191,7 +192,8 @@ class PieceMerger:
             own = self._ids(self._merge_one(SPACE + segment) if symbols is None else symbols)
             wrong += own != truth
             # A line break needs no space before it: that space was only lent.
-            self.known[segment] = tuple(truth[1:] if segment[:1] == "\n" else truth)
+            ids = truth[1:] if segment[:1] == "\n" else truth
+            self.known[segment] = tuple([self.shared[i] for i in ids])
         return wrong
 
     def split(self, text: str) -> list[str]:
