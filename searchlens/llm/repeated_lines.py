@@ -17,17 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.line_keys import own_keys, probe_keys
+from searchlens.llm.tables import broadcast_if_small
 from searchlens.session import materialize
 
 EDITS = 2
 LEAST_CHARS = 24
-#: Tables of at most this many narrow rows (about 50 MB) go to every task.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(table: DataFrame) -> DataFrame:
-    """Mark a written table of a few columns for broadcast if it is small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,10 +55,10 @@ def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) ->
     shared = materialize(
         spread.groupBy("k").agg(F.count_if(F.col("i") < own).alias("own"), F.count("*").alias("n"))
         .where("own > 0 AND n > 1").select("k"), "shared")
-    members = materialize(spread.join(_small(shared), "k").groupBy("k", "h").agg(
+    members = materialize(spread.join(broadcast_if_small(shared), "k").groupBy("k", "h").agg(
         F.min("i").alias("i"), F.min("place").alias("place")), "members")
     wanted = materialize(members.select("h").distinct(), "wanted")
-    texts = materialize(lines.select("h", "line").join(_small(wanted), "h")
+    texts = materialize(lines.select("h", "line").join(broadcast_if_small(wanted), "h")
                         .groupBy("h").agg(F.min("line").alias("line"))
                         .withColumn("letters", _letters(F.col("line"))), "texts")
     rows = members.join(texts, "h").select("k", "h", "place", "line", "letters", (F.col("i") < own).alias("own"))
@@ -116,7 +110,7 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     marked = materialize(
         distinct.select("h", F.col("place").alias("first"), "last").join(edited, "h", "left")
         .where("last > first OR like IS NOT NULL").select("h", "first", "like"), "marked")
-    found = lines.select("h", "place").join(_small(marked), "h").where(
+    found = lines.select("h", "place").join(broadcast_if_small(marked), "h").where(
         "place > first OR like IS NOT NULL").select("place", F.coalesce("like", "first").alias("like"))
     line = lambda place: F.pmod(place, F.lit(1 << 32)).cast("int")
     doc = lambda place: F.floor((place - F.pmod(place, F.lit(1 << 32))) / F.lit(1 << 32)).cast("long")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.arrow_text import flat_bytes, slices
 from searchlens.llm.components import connected_components
+from searchlens.llm.tables import broadcast_if_small
 from searchlens.session import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -336,9 +337,10 @@ def similar_classes(docs: DataFrame, recall: float = 0.99999, key: str = "doc_id
     links = materialize(candidate_links(materialize(nodes, "nodes"), least, runs), "links")
 
     close = links.where(F.col("same") < sure)
-    ends = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = materialize(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
     sets = materialize(
-        rows.where("key IS NOT NULL").withColumnRenamed("key", "node").join(ends, "node")
+        rows.where("key IS NOT NULL").withColumnRenamed("key", "node").join(
+            broadcast_if_small(ends), "node")
         .dropDuplicates(["node"]).mapInArrow(_sets, "node long, shingles binary"), "shingles")
     side = lambda end, name: sets.select(F.col("node").alias(end), F.col("shingles").alias(name))
     checked = close.join(side("a", "one"), "a").join(side("b", "other"), "b").select(
