@@ -138,7 +138,7 @@ def reply_order(messages: DataFrame, conversation: str = "conv_id", turn: str =
     found = replies.join(_threads(replies.select("conv", "turn", "parent")), ["conv", "turn"]).select(
         F.col("conv").alias("linked conv"), F.col("turn").alias("linked turn"),
         F.col("parent").alias("reply_to"), "thread", "depth", "quotes")
-    left = F.trim(_joined(F.flatten(_own(F.col("quoted passages"))["lines"])))
+    left = F.btrim(_joined(F.flatten(_own(F.col("quoted passages"))["lines"])), F.lit(" \t\r\n"))
     quoting = F.exists("quoted passages", lambda p: p["level"] > 0)
     clean = named.withColumn(text, F.when(F.col(text).isNull() | ~quoting, F.col(text)).otherwise(left))
     joined = clean.join(found, (F.col(conversation) == F.col("linked conv"))
