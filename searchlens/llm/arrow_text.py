@@ -11,7 +11,7 @@ from searchlens.session import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

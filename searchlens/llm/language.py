@@ -196,19 +196,19 @@ def identify(docs: DataFrame, model: LanguageCodes, text: str = "text",
             F.lit(True).alias("ambiguous")))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, ambiguous boolean")
-    def predict(texts):
-        import pandas as pd
-
+    @F.arrow_udf("lang string, score double, ambiguous boolean")
+    def predict(texts: pa.Array) -> pa.Array:
         codes = shared.value
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         lang, score, close = [], [], []
         for part in slices(batch, "text"):
             best, share, near = decode(_margins(part.column("text"), codes.weights), codes)
             lang += [codes.languages[i] for i in best]
             score += list(share)
             close += list(near)
-        return pd.DataFrame({"lang": lang, "score": score, "ambiguous": close})
+        return pa.StructArray.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(close, pa.bool_())],
+            ["lang", "score", "ambiguous"])
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     # The struct is bound once: without that, each field would run the model.
