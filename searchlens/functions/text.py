@@ -66,12 +66,7 @@ def unwrap_message(payload: Column) -> Column:
     repeated member names, only white space around it) whose top-level
     member named exactly ``message`` is a JSON string.  Escapes are decoded.
     """
-    text = F.regexp_replace(payload, JSON_WS + "+\\z", "")
-    member = F.try_variant_get(F.try_parse_json(payload), "$.message", "variant")
-    return F.when(
-        text.endswith("}") & (F.schema_of_variant(member) == "STRING"),
-        member.cast("string"),
-    )
+    return json_string_member(strict_json_object(payload), "message")
 
 
 def json_string_member(parsed: Column, name: str) -> Column:
@@ -91,12 +86,17 @@ def json_integer_member(parsed: Column, name: str) -> Column:
 def strict_json_object(payload: Column) -> Column:
     """The payload parsed as a variant when it is one strict JSON object.
 
-    A strict parse that succeeds on text ending in ``}`` (after white space)
-    has an object at the top; anything else is null.  Member lookups on the
-    result are null for a non-object, so no per-row schema is built.
+    The parser stops after the first value, so the payload is parsed inside
+    an array, before its own hash.  If the second element is that hash, the
+    first is all of the payload; with a ``}`` at its end it is an object.
+    Member lookups on the result are null for a non-object, so no per-row
+    schema is built.
     """
     text = F.regexp_replace(payload, JSON_WS + "+\\z", "")
-    return F.when(text.endswith("}"), F.try_parse_json(payload))
+    mark = F.xxhash64(payload).cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == mark
+    return F.when(text.endswith("}") & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def base_name(path: Column) -> Column:
@@ -180,3 +180,9 @@ def latest_time_at_or_before(limit: Column, time_text: Column) -> Column:
     return F.when(secs.isNotNull(),
                   F.when(same_day <= limit, same_day)
                   .otherwise(F.timestamp_add("DAY", F.lit(-1), same_day)))
+
+
+def start_of_hour(time: Column) -> Column:
+    """The full hour of a time without zone.  ``date_trunc`` would go through
+    the session's zone and move times that a clock change skips."""
+    return F.timestamp_add("SECOND", -(F.minute(time) * 60 + F.second(time)), time)

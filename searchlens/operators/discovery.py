@@ -17,14 +17,15 @@ and clicks are likely words.  Each round:
    clicks (an equi-join on exploded substrings), add the survivors to the
    dictionary and segment again.
 
-Rounds stop when one adds no word (segmentation is stable) or after
-``max_rounds``.  Each round's dictionary is written to storage, so the loop
+Rounds stop when one adds no word (segmentation is stable).  Each round's dictionary is written to storage, so the loop
 never grows a long lineage, and only one number -- the count of new words --
 reaches the driver per round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +68,7 @@ def _inner_substrings(word: F.Column) -> F.Column:
 
 def discover_words(spark: SparkSession, query_clicks: DataFrame, dictionary: DataFrame,
                    folder: str, min_clicks: int = 20, min_runs: int = 3,
-                   min_cohesion: float = 0.3, max_len: int = 4,
-                   max_rounds: int = 5) -> DataFrame:
+                   min_cohesion: float = 0.3, max_len: int = 4) -> DataFrame:
     """Proposed new words: ``word, clicks, runs, round``."""
     runs_path = f"{folder}/runs"
     weighted_han_runs(query_clicks).write.mode("overwrite").parquet(runs_path)
@@ -76,7 +76,7 @@ def discover_words(spark: SparkSession, query_clicks: DataFrame, dictionary: Dat
     dict_path = f"{folder}/dictionary_0"
     dictionary.select("word").distinct().write.mode("overwrite").parquet(dict_path)
     found_paths = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):  # until a round finds nothing new
         words = spark.read.parquet(dict_path)
         longest = max(segment.longest_han_word(words), max_len)
         split = runs.join(segment.segment_runs(runs.select("piece"), words, longest), "piece")

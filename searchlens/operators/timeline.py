@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.text import file_hour_start, latest_time_at_or_before
+from searchlens.functions.text import file_hour_start, latest_time_at_or_before, start_of_hour
 from searchlens.session import materialize
 
 
@@ -40,7 +40,7 @@ def late_lines(searches: DataFrame) -> DataFrame:
 def hourly_query_counts(timed: DataFrame) -> DataFrame:
     """Searches per (event hour, query); rows without an event time are left out."""
     return (timed.where(F.col("event_time").isNotNull())
-            .groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("hour"),
+            .groupBy(start_of_hour(F.col("event_time")).alias("hour"),
                      "query")
             .agg(F.count(F.lit(1)).alias("cnt")))
 

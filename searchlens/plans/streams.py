@@ -1,9 +1,8 @@
 """Streaming jobs over the click-log topic, run to completion.
 
-Each function replays the topic's retained records (archived as files)
-through a streaming job with a small per-trigger file limit, so the records
-arrive in several micro-batches, waits until everything available is
-processed, and returns what a reader of the job's output sees.  In
+Each function replays the topic's retained records, read in place, through a
+streaming job with a per-trigger file limit, waits until everything available
+is processed, and returns what a reader of the job's output sees.  In
 production the same jobs read Kafka with a processing-time trigger.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.text import latest_time_at_or_before
+from searchlens.functions.text import latest_time_at_or_before, start_of_hour
 from searchlens.operators import counts, parse, rank
 from searchlens.plans.topic import TOPIC
 from searchlens.session import work_dir
@@ -20,30 +19,23 @@ from searchlens.sources import tables, topic
 from searchlens.streaming import live, pipeline
 from searchlens.streaming.deltas import DeltaStore
 
-ARCHIVE_FILES = 4
 FILES_PER_TRIGGER = 2
 BACKFILL = {"availableNow": True}
 QUARANTINE_SCHEMA = "partition int, offset bigint, payload string, reject_reason string"
 HOT_DEPTH = 101
 
 
-def archive_topic(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Archive the topic's retained records as files, once per job folder."""
-    archive = f"{folder}/topic_archive"
-    topic.write_topic_archive(tables.topic_records(spark, data_dir), archive, ARCHIVE_FILES)
-    return archive
-
-
-def replay_topic(spark: SparkSession, archive: str,
+def replay_topic(spark: SparkSession, data_dir: str,
                  files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The archived records as a stream; a restart with the same checkpoint
+    """The retained records as a stream; a restart with the same checkpoint
     skips the files already processed."""
-    return topic.read_topic_archive(spark, archive, TOPIC, files_per_trigger)
+    return topic.read_topic_files(spark, tables.table_path(data_dir, "topic_records"), TOPIC,
+                                  files_per_trigger)
 
 
 def _hourly(searches: DataFrame, _occurrences: DataFrame) -> DataFrame:
     event = latest_time_at_or_before(F.col("timestamp"), F.col("time"))
-    return (searches.select(F.date_trunc("hour", event).cast("timestamp_ntz").alias("hour"), "query")
+    return (searches.select(start_of_hour(event).alias("hour"), "query")
             .where(F.col("hour").isNotNull())
             .groupBy("hour", "query").agg(F.count(F.lit(1)).alias("cnt")))
 
@@ -80,7 +72,6 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
     folder = work_dir(spark, "topic_counts")
     store = pipeline.count_store(spark, f"{folder}/store", EXTRA_VIEWS)
     checkpoint = f"{folder}/checkpoint"
-    archive = archive_topic(spark, data_dir, folder)
     failed = []
 
     def crash_once(batch_id: int) -> None:
@@ -89,7 +80,7 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
             raise RuntimeError(f"stopped after writing batch {batch_id}")
 
     def start() -> None:
-        lines = pipeline.topic_lines(replay_topic(spark, archive, files_per_trigger))
+        lines = pipeline.topic_lines(replay_topic(spark, data_dir, files_per_trigger))
         q = pipeline.start_counts_stream(
             lines, store, checkpoint, tables.lexicon(spark, data_dir),
             tables.stop_words(spark, data_dir), carry=("partition", "offset", "payload"),
@@ -130,8 +121,8 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals after a crash between batch 1's write and its commit."""
-    return pipeline.store_as_views(run_topic_counts(spark, data_dir, fail_once_after=1))
+    """Totals after a crash between the first batch's write and its commit."""
+    return pipeline.store_as_views(run_topic_counts(spark, data_dir, fail_once_after=0))
 
 
 def stream_term_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,15 +156,15 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- live counts in Spark's state store -------------------------------------
 
-def _live_searches(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    lines = pipeline.topic_lines(replay_topic(spark, archive_topic(spark, data_dir, folder)))
+def _live_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = pipeline.topic_lines(replay_topic(spark, data_dir))
     return parse.searches(parse.valid_records(parse.parse_lines(lines)))
 
 
 def _run_live(spark: SparkSession, data_dir: str, keys: list[str], job: str,
               board: int | None = None, tie: str | None = None) -> str:
     folder = work_dir(spark, job)
-    q = live.start_live_counts(_live_searches(spark, data_dir, folder), keys,
+    q = live.start_live_counts(_live_searches(spark, data_dir), keys,
                                f"{folder}/live", f"{folder}/checkpoint",
                                board_size=board, tie=tie, trigger=BACKFILL)
     q.awaitTermination()

@@ -63,7 +63,7 @@ def _unpack(path: str, content: bytes, member_suffix: str, archive_suffix: str):
         if bad is not None:
             raise zipfile.BadZipFile(f"bad CRC in {bad}")
     except Exception as exc:  # any failure means the archive is unreadable
-        yield (path, None, None, False, None, None, f"{type(exc).__name__}: {exc}"[:500])
+        yield (path, None, None, False, None, None, f"{type(exc).__name__}: {exc}")
         return
     members = 0
     total = 0

@@ -109,26 +109,24 @@ def write_topic(envelopes: DataFrame, servers: str, topic: str, **extra: str) ->
      .write.format("kafka").options(**kafka_writer_options(servers, topic, **extra)).save())
 
 
-# --- topic archives: records kept as files, replayed as a stream ----------
+# --- records kept as files, replayed as a stream ---------------------------
 
 TOPIC_RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, "
                        "key binary, value binary")
 
 
-def write_topic_archive(records: DataFrame, folder: str, files: int) -> None:
-    """Write topic records as about ``files`` Parquet files, each holding a
-    range of broker time, the way a topic is archived to object storage."""
-    (records.select("topic", "partition", "offset", "timestamp", "key", "value")
-     .repartitionByRange(files, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.mode("overwrite").parquet(folder))
+def read_topic_files(spark: SparkSession, path: str, topic: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay topic records kept as Parquet as a stream, oldest files first.
 
-
-def read_topic_archive(spark: SparkSession, folder: str, topic: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay an archived topic as a stream of records, oldest files first."""
+    ``path`` is a folder of files or a single file; they are read in place."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.parquet(folder).where(F.col("topic") == topic)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.isFile(place):  # a stream reads folders: take its own, but only this file
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
+    return (reader.parquet(path).where(F.col("topic") == topic)
             .select(*RECORD_COLUMNS))

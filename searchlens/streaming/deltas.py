@@ -24,12 +24,14 @@ thousands of small batch folders.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORED = ["view", "zkey", "member", "cnt"]
+STORED_SCHEMA = "zkey string, member string, cnt bigint, view string"
 
 
 class DeltaStore:
@@ -76,6 +78,17 @@ class DeltaStore:
         done = self.ids_in("_snapshots/_done", "upto=")
         return done[-1] if done else -1
 
+    def claim(self, checkpoint: str) -> None:
+        """Tie the store to a checkpoint, or fail if it belongs to another, or
+        if the checkpoint was emptied since batches were committed."""
+        owner = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()
+        owners = self._fs.exists(self._Path(f"{self.root}/_owner"))
+        begun = self._Path(f"{checkpoint}/offsets")
+        begun = begun.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(begun)
+        if (owners and not self._exists(f"_owner/{owner}")) or (self.committed_ids() and not begun):
+            raise ValueError(f"{self.root} holds counts of another checkpoint than {checkpoint}")
+        self.touch(f"_owner/{owner}")
+
     # --- layout conversion -------------------------------------------------
 
     def to_stored(self, view: str, df: DataFrame) -> DataFrame:
@@ -109,26 +122,29 @@ class DeltaStore:
 
     # --- reading -----------------------------------------------------------
 
-    def read_batches(self, name: str, ids: list[int]) -> DataFrame | None:
+    def read_batches(self, name: str, ids: list[int], schema: str | None = None
+                     ) -> DataFrame | None:
         """The folders of the given batches only, each opened by its path, so
         the cost of listing does not grow with every batch ever written."""
         paths = [f"{self.root}/{name}/batch_id={i}" for i in ids
                  if self._exists(f"{name}/batch_id={i}")]
         if not paths:
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
-        return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        if schema:  # else read from the files, of which an empty output may have none
+            reader = reader.schema(f"{schema}, batch_id bigint")
+        return reader.parquet(*paths).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
     def outputs(self, name: str, schema: str) -> DataFrame:
         """Rows of a per-batch output over every committed batch, with batch_id."""
-        df = self.read_batches(name, self.committed_ids())
+        df = self.read_batches(name, self.committed_ids(), schema)
         if df is None:
             return self.spark.createDataFrame([], "batch_id bigint, " + schema)
         return df
 
     def _stored_deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
         ids = [i for i in self.committed_ids() if i > after and (upto is None or i <= upto)]
-        df = self.read_batches("deltas", ids)
+        df = self.read_batches("deltas", ids, STORED_SCHEMA)
         return None if df is None else df.select("batch_id", *STORED)
 
     def batch_deltas(self, view: str, after: int = -1) -> DataFrame:
@@ -146,7 +162,7 @@ class DeltaStore:
         if stored is not None:
             parts.append(stored.drop("batch_id"))
         if snap >= 0:
-            parts.append(self.spark.read.parquet(f"{self.root}/_snapshots/upto={snap}")
+            parts.append(self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/_snapshots/upto={snap}")
                          .select(*STORED))
         if not parts:
             return None

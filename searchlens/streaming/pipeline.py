@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.functions.text import unwrap_message
 from searchlens.operators import counts, parse, segment
-from searchlens.sources.tables import spread
 from searchlens.streaming.deltas import DeltaStore
 
 COUNT_VIEWS: dict[str, list[tuple[str, str]]] = {
@@ -80,9 +79,14 @@ class CountBatches:
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.is_committed(batch_id) or batch.isEmpty():
-            return
-        parsed = parse.parse_lines(spread(batch)).persist()
+        if not self.store.is_committed(batch_id) and not batch.isEmpty():
+            self._count(batch, batch_id)
+        # Also after an empty or replayed batch, so that none is waited for.
+        if self.compact_every and batch_id - self.store.snapshot_id() >= self.compact_every:
+            self.store.compact(batch_id)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse.parse_lines(batch).persist()
         try:
             self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
             searches = parse.searches(parse.valid_records(parsed))
@@ -112,8 +116,6 @@ class CountBatches:
             self.store.commit(batch_id)
         finally:
             parsed.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.store.compact(batch_id)
 
 
 def prepare_dictionary(spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame,
@@ -134,8 +136,12 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
                         on_written: Callable[[int], None] | None = None,
                         query_name: str | None = None,
                         compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Start the counting job over a streaming DataFrame of lines."""
+    """Start the counting job over a streaming DataFrame of lines.
+
+    A store belongs to one checkpoint; starting with another one fails, as
+    its batch ids would be taken for batches that are already counted."""
     spark = lines.sparkSession
+    store.claim(checkpoint)
     dict_path, stops_path, max_len = prepare_dictionary(spark, lexicon, stop_words, store.root)
     body = CountBatches(spark, store, dict_path, stops_path, max_len, carry,
                         extra_views, extra_outputs, on_written, compact_every)

@@ -99,3 +99,29 @@ ENVELOPES = [
 def test_unwrap(spark, payload, expected):
     df = spark.createDataFrame([(payload,)], "payload string")
     assert df.select(unwrap_message(F.col("payload")).alias("l")).first()["l"] == expected
+
+
+def test_an_envelope_is_one_object_and_nothing_else(spark):
+    from searchlens.functions.text import strict_json_object, unwrap_message
+
+    # Made-up payloads; only the first two are envelopes.
+    payloads = ['{"message":"a"}', ' {"x":{"y":1},"message":"a"}\n', '{"message":"a"} {"b":1}',
+                '{"message":"a"}}', '{"message":"a"} junk}', '{"message":"a"},{"message":"b"}',
+                '[{"message":"a"}]', '1,{"message":"a"}', "", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p string").select(
+        "i", unwrap_message(F.col("p")).alias("m"),
+        strict_json_object(F.col("p")).isNotNull().alias("o")).orderBy("i").collect()
+    assert [r["m"] for r in rows] == ["a", "a"] + [None] * 8
+    assert [r["o"] for r in rows] == [True, True] + [False] * 8
+
+
+def test_hours_that_a_clock_change_skips(spark):
+    from searchlens.functions.text import start_of_hour
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        time = F.expr("timestamp_ntz'2026-03-08 02:10:05'")
+        assert str(spark.range(1).select(start_of_hour(time)).first()[0]) == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -45,7 +45,7 @@ def archive(spark):
 
     folder = work_dir(spark, "stream-test")
     records = spark.createDataFrame(made_up_records(), topic.TOPIC_RECORD_SCHEMA)
-    topic.write_topic_archive(records, f"{folder}/archive", 4)
+    records.repartitionByRange(4, "timestamp").write.parquet(f"{folder}/archive")
     return folder, records
 
 
@@ -77,7 +77,7 @@ def test_stream_survives_a_crash_between_write_and_commit(spark, archive):
             raise RuntimeError("made-up crash after the write")
 
     def run():
-        stream = topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1)
+        stream = topic.read_topic_files(spark, f"{folder}/archive", "clicklog", 1)
         q = pipeline.start_counts_stream(pipeline.topic_lines(stream), store,
                                          f"{folder}/checkpoint", words, stops,
                                          carry=("partition", "offset", "payload"),
@@ -119,7 +119,7 @@ def test_stream_compacts_as_it_runs(spark, archive):
     store = pipeline.count_store(spark, f"{folder}/compacting-store")
     words = spark.createDataFrame([(w,) for w in WORDS], "word string")
     stops = spark.createDataFrame([("的",)], "word string")
-    stream = topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1)
+    stream = topic.read_topic_files(spark, f"{folder}/archive", "clicklog", 1)
     q = pipeline.start_counts_stream(pipeline.topic_lines(stream), store,
                                      f"{folder}/compacting-checkpoint", words, stops,
                                      carry=("partition", "offset", "payload"),
@@ -131,7 +131,7 @@ def test_stream_compacts_as_it_runs(spark, archive):
 
 def test_live_counts_and_board(spark, archive):
     folder, records = archive
-    lines = pipeline.topic_lines(topic.read_topic_archive(spark, f"{folder}/archive", "clicklog", 1))
+    lines = pipeline.topic_lines(topic.read_topic_files(spark, f"{folder}/archive", "clicklog", 1))
     searches = parse.searches(parse.valid_records(parse.parse_lines(lines)))
     q = live.start_live_counts(searches, ["query"], f"{folder}/live", f"{folder}/live-checkpoint",
                                board_size=3, tie="query", trigger={"availableNow": True},
@@ -143,3 +143,50 @@ def test_live_counts_and_board(spark, archive):
     board = live.latest_board(spark, f"{folder}/live", "query string").select("pos", "query", "cnt")
     assert rows_of(board) == rows_of(rank.top_k(exact, 3, "cnt", "query").select(
         F.col("pos").cast("int"), "query", "cnt"))
+
+
+def start(spark, records, folder, words, on_written=None, compact_every=None):
+    """Count the records of ``records`` (a folder) into the store of ``folder``."""
+    store = pipeline.count_store(spark, f"{folder}/store")
+    pipeline.start_counts_stream(
+        pipeline.topic_lines(topic.read_topic_files(spark, records, "clicklog", 1)), store,
+        f"{folder}/checkpoint", words, words.limit(0), ("partition", "offset", "payload"),
+        {"availableNow": True}, on_written=on_written, compact_every=compact_every
+    ).awaitTermination()
+    return store
+
+
+def test_a_store_takes_one_checkpoint_only(spark, archive):
+    from searchlens.session import work_dir
+
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    folder = work_dir(spark, "owner-test")
+    store = start(spark, f"{archive[0]}/archive", folder, words)
+    other = pipeline.topic_lines(topic.read_topic_files(spark, f"{archive[0]}/archive", "clicklog"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        pipeline.start_counts_stream(other, store, f"{folder}/new", words, words.limit(0), ())
+    start(spark, f"{archive[0]}/archive", folder, words)  # its own checkpoint goes on
+
+
+def test_a_first_batch_of_rejected_lines_reads_as_no_counts(spark):
+    from searchlens.session import work_dir
+
+    folder = work_dir(spark, "rejected-test")
+    bad = [("clicklog", 0, i, dt.datetime(2026, 12, 8), None, b"{oops") for i in range(3)]  # made up
+    spark.createDataFrame(bad, topic.TOPIC_RECORD_SCHEMA).write.parquet(f"{folder}/records")
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    store = start(spark, f"{folder}/records", folder, words, compact_every=1)
+    assert store.totals("query_counts").count() == 0
+    assert pipeline.store_as_views(store).count() == 0
+
+
+def test_a_single_file_is_streamed_in_place(spark, small_dir):
+    path = f"{small_dir}/topic_records.parquet"
+    stream = topic.read_topic_files(spark, path, "clicklog")
+    seen = []
+    from searchlens.session import work_dir
+
+    stream.writeStream.foreachBatch(lambda df, i: seen.append(df.count())).option(
+        "checkpointLocation", work_dir(spark, "in-place")).trigger(availableNow=True).start(
+    ).awaitTermination()
+    assert sum(seen) == spark.read.parquet(path).where("topic = 'clicklog'").count() > 0
