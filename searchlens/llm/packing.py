@@ -14,6 +14,7 @@ last window opens the next block.
 from __future__ import annotations
 
 import base64
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -61,23 +62,25 @@ def best_cuts(places: np.ndarray, penalty: np.ndarray, size: int, closed: bool)
     costs its padding up to ``size`` plus the ``penalty`` of the place where it ends.
     Unless ``closed``, the last cut may leave up to ``size`` tokens uncut.
     """
-    at, fee = places.tolist(), penalty.tolist()
-    cost, came = [0] * len(at), [0] * len(at)
-    queue = deque([(0, 0, 0)])  # cost + place, place, index; both rise from the front
+    at, fees = places.tolist(), (penalty + size).tolist()
+    # ends[j] is the least cost up to place j, plus the place itself: a window
+    # from i to j adds size and penalty to it, wherever i and j are.
+    ends, came = [0] * len(at), [0] * len(at)
+    queue = deque([0])  # places that can still begin a best window
     for j in range(1, len(at)):
-        here = at[j]
-        while queue[0][1] < here - size:
+        least = at[j] - size
+        while at[queue[0]] < least:
             queue.popleft()
-        low, _, came[j] = queue[0]
-        cost[j] = total = low + size - here + fee[j]
-        while queue and queue[-1][0] >= total + here:
+        came[j] = first = queue[0]
+        ends[j] = total = ends[first] + fees[j]
+        while queue and ends[queue[-1]] >= total:
             queue.pop()
-        queue.append((total + here, here, j))
+        queue.append(j)
     j = len(at) - 1
     if not closed:
         # What stays uncut is not padded: count it as if it was filled.
-        j = min((i for i in range(len(at) - 1, 0, -1) if at[i] > at[-1] - size),
-                key=lambda i: cost[i], default=j)
+        j = min(range(bisect_right(at, at[-1] - size), len(at)),
+                key=lambda i: ends[i] - at[i], default=j)
     cuts = []
     while j:
         cuts.append(j)
