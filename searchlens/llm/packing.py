@@ -176,8 +176,9 @@ def pack(docs: DataFrame, rank_file: str, size: int = 1024, separator: int = 0,
             for part in slices(batch, "text"):
                 pieces = []
                 for name, body in zip(*[c.to_pylist() for c in part.columns]):
-                    ids = tokenizer.encode_to_numpy(body or "", disallowed_special=())
-                    pieces += packer.add(name, np.append(ids, separator).astype("<u4"))
+                    ids = tokenizer.encode_ordinary(body or "")
+                    ids.append(separator)
+                    pieces += packer.add(name, np.array(ids, "<u4"))
                 if pieces:
                     yield rows(pieces)
         if pieces := list(packer.flush()):
