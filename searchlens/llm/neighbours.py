@@ -32,6 +32,8 @@ WIDEN = 0.2
 VERIFIED = 0.03
 BLOCK_VECTORS = 1 << 13
 BLOCK_QUERIES = 1 << 15
+#: Queries whose windows widen in step.
+TOGETHER = 256
 
 
 def directions(dim: int) -> np.ndarray:
@@ -53,35 +55,50 @@ class CollisionIndex:
         self.order = np.argsort(projected, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(projected, self.order.T, axis=0).T.copy()
 
-    def colliding(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows in at least ``COLLIDING`` of the query's windows, once these are
-        wide enough to hold ``wanted`` of them."""
-        centre = (query / np.sqrt((query * query).sum())) @ self.axes
+    def colliding(self, queries: np.ndarray, wanted: int, half: float
+                  ) -> Iterator[tuple[np.ndarray, float]]:
+        """For each query, the rows in at least ``COLLIDING`` of its windows,
+        once these are wide enough to hold ``wanted`` of them, and that width.
+        Windows begin with ``half`` to either side.
+
+        Windows that hold enough are wide, so the rows outside are counted."""
+        centres = (queries / np.sqrt((queries * queries).sum(axis=1))[:, None]) @ self.axes
         n, wanted = len(self.ids), min(wanted, len(self.ids))
-        counts, half = np.zeros(n, np.int64), WIDEN
-        low = high = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre)])
-        while True:
-            # Only the rows that the windows gain are counted.
-            left = np.array([np.searchsorted(a, c - half) for a, c in zip(self.sorted, centre)])
-            right = np.array([np.searchsorted(a, c + half, "right")
-                              for a, c in zip(self.sorted, centre)])
-            gained = [o[a:b] for o, a, b in zip(self.order, left, low)]
-            gained += [o[a:b] for o, a, b in zip(self.order, high, right)]
-            counts += np.bincount(np.concatenate(gained), minlength=n)
-            low, high = left, right
-            found = np.flatnonzero(counts >= COLLIDING * PROJECTIONS)
-            if len(found) >= wanted:
-                return found
+        found: dict[int, tuple[np.ndarray, float]] = {}
+        asks = np.arange(len(queries))
+        while len(asks):
+            columns = list(zip(self.sorted, centres[asks].T))
+            left = np.array([np.searchsorted(a, c - half) for a, c in columns]).T.tolist()
+            right = np.array([np.searchsorted(a, c + half, "right") for a, c in columns]).T.tolist()
+            for ask, starts, ends in zip(asks.tolist(), left, right):
+                outside = [o[:i] for o, i in zip(self.order, starts)]
+                outside += [o[i:] for o, i in zip(self.order, ends)]
+                missed = np.bincount(np.concatenate(outside), minlength=n)
+                rows = np.flatnonzero(missed <= (1 - COLLIDING) * PROJECTIONS)
+                if len(rows) >= wanted:
+                    found[ask] = rows, half
+            asks = np.array([ask for ask in asks.tolist() if ask not in found], int)
             half += WIDEN
+        return (found[ask] for ask in range(len(queries)))
 
-    def nearest(self, own: int, query: np.ndarray, k: int) -> Iterator[tuple[int, float]]:
+    def nearest(self, own: np.ndarray, queries: np.ndarray, k: int
+                ) -> Iterator[tuple[int, int, float]]:
+        """The ``k`` best rows of each query as (query, row, cosine)."""
         wanted = int(VERIFIED * len(self.ids)) + 10 * k
-        rows = self.colliding(query, wanted)
-        rows = rows[self.ids[rows] != own]
-        score = (self.vectors[rows] * query).sum(axis=1) / (
-            self.norms[rows] * np.sqrt((query * query).sum()))
-        best = np.lexsort((self.ids[rows], -score))[:k]
-        return zip(self.ids[rows][best].tolist(), score[best].tolist())
+        # The first few queries show how wide windows must be at least.
+        half, start, stop = WIDEN, 0, 8
+        while start < len(own):
+            widths = []
+            for me, query, (rows, width) in zip(own[start:stop].tolist(), queries[start:stop],
+                                                self.colliding(queries[start:stop], wanted, half)):
+                widths.append(width)
+                rows = rows[self.ids[rows] != me]
+                score = (self.vectors[rows] * query).sum(axis=1) / (
+                    self.norms[rows] * np.sqrt((query * query).sum()))
+                best = np.lexsort((self.ids[rows], -score))[:k]
+                for i, s in zip(self.ids[rows][best].tolist(), score[best].tolist()):
+                    yield me, i, s
+            half, start, stop = min(widths), stop, stop + TOGETHER
 
 
 def usable(vector: Column) -> Column:
@@ -121,8 +138,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
         found = []
         if asks.any() and not asks.all():
             index = CollisionIndex(ids[~asks], values[~asks])
-            for own, query in zip(ids[asks].tolist(), values[asks]):
-                found += [(own, i, s) for i, s in index.nearest(own, query, k)]
+            found += index.nearest(ids[asks], values[asks], k)
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()),
                          "vec_id": pa.array(columns[1], pa.int64()),
