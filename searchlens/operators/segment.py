@@ -108,7 +108,21 @@ def segment_runs(runs: DataFrame, dictionary: DataFrame, max_len: int) -> DataFr
 
 def segment_queries(queries: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
                     max_len: int | None = None) -> DataFrame:
-    """Terms of every distinct query: ``query, terms array<string>``.
+    """Terms of every distinct query: ``query, terms array<string>``."""
+    return segment_pieces(query_pieces(queries), dictionary, stop_words, max_len)
+
+
+def query_pieces(queries: DataFrame) -> DataFrame:
+    """Every query's runs of Han and of other letters, in order: ``query, idx,
+    piece``.  A query without any has one row with a null piece."""
+    return queries.select(
+        "query", F.posexplode_outer(F.regexp_extract_all("query", F.lit(PIECE), 0))
+        .alias("idx", "piece"))
+
+
+def segment_pieces(pieces: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
+                   max_len: int | None = None) -> DataFrame:
+    """Terms of every query from its pieces, which are read several times.
 
     ``dictionary`` and ``stop_words`` are cleaned word tables (see
     ``clean_lexicon`` and ``clean_stop_words``).  ``max_len`` bounds the
@@ -118,9 +132,6 @@ def segment_queries(queries: DataFrame, dictionary: DataFrame, stop_words: DataF
         max_len = longest_han_word(dictionary)
     piece = F.col("piece")
     is_han = piece.rlike(HAN_START)
-    pieces = queries.select(
-        "query", F.posexplode_outer(F.regexp_extract_all("query", F.lit(PIECE), 0))
-        .alias("idx", "piece"))
     han_pieces = pieces.where(is_han)
     runs = han_pieces.select("piece").distinct()
     split_runs = segment_runs(runs, dictionary, max_len)

@@ -5,8 +5,8 @@ quantiles.
   start in a compact list mode and grow to a fixed size, so millions of
   small groups stay cheap while a hot group stays bounded.  Values are
   hashed first so the empty user id counts as a user.
-* Heavy hitters use a frequent-items sketch (``approx_top_k``): one pass,
-  a fixed number of tracked items per task, merged once.
+* Heavy hitters use frequent-items sketches (``approx_top_k``), one for each
+  hash bucket of the values: one pass, a fixed number of tracked items.
 * Quantiles use ``percentile_approx`` with a fixed accuracy.
 """
 
@@ -21,7 +21,8 @@ from searchlens.operators import rank
 HLL_LG_K = 14
 # Precision for a single global estimate: about 0.4% relative standard error.
 HLL_LG_K_GLOBAL = 16
-# Items tracked by the frequent-items sketch per task.
+# Frequent-items sketches, and items that each tracks.
+TOP_K_BUCKETS = 64
 TOP_K_TRACKED = 262144
 # Rank accuracy of percentile_approx: error about 1/10000 of n.
 QUANTILE_ACCURACY = 10000
@@ -47,11 +48,13 @@ def approx_distinct(searches: DataFrame, col: str, out: str) -> DataFrame:
 def approx_top(searches: DataFrame, col: str, k: int, tracked: int = TOP_K_TRACKED) -> DataFrame:
     """The ``k`` most frequent values with estimated counts, in one pass.
 
-    The sketch is asked for twice as many items so ties at the cut are
+    Values are dealt into ``TOP_K_BUCKETS`` buckets by hash, each with a sketch
+    of its own, so that sketches are merged in as many tasks.  Each sketch is asked for twice as many items so ties at the cut are
     settled by the same rule as exact rankings (count, then value, both
     descending).
     """
-    sketch = searches.select(
+    sketch = searches.groupBy(
+        F.pmod(F.xxhash64(col), F.lit(TOP_K_BUCKETS)).alias("_bucket")).agg(
         F.expr(f"approx_top_k(`{col}`, {2 * k}, {tracked})").alias("_top"))
     items = sketch.select(F.explode("_top").alias("_i")).select(
         F.col("_i.item").alias(col), F.col("_i.count").cast("double").alias("cnt"))

@@ -48,5 +48,5 @@ def new_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     qc = counts.query_counts_from_user_counts(
         counts.user_query_counts(logs.folder_searches(spark, data_dir)))
     found = discovery.discover_words(spark, qc, logs.dictionary(spark, data_dir),
-                                     work_dir(spark, "new_words"))
+                                     logs.stops(spark, data_dir), work_dir(spark, "new_words"))
     return found.orderBy(F.col("clicks").desc(), F.col("word").desc())

@@ -2,8 +2,8 @@
 
 Steps:
 
-1. parse every input line once (a narrow projection is persisted for the
-   next two steps); rejected lines go to a ``quarantine`` table with their
+1. parse every input line once (a narrow projection is written for the next
+   two steps); rejected lines go to a ``quarantine`` table with their
    reason, and the job carries on;
 2. searches are counted per (user, query) and written as
    ``user_query_counts``;
@@ -20,10 +20,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from searchlens.operators import counts, parse, segment
-from searchlens.session import work_dir
+from searchlens.session import materialize, work_dir
+
+
+def segment_once(queries: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Terms of every distinct query, as a written table.
+
+    The pieces of the queries are written too, as segmentation reads them
+    several times.  A later join on ``query`` gets a plain scan on this side, so
+    that adaptive execution can split a hot query."""
+    pieces = materialize(segment.query_pieces(queries), "pieces")
+    return materialize(segment.segment_pieces(pieces, dictionary, stop_words), "terms")
 
 
 def write_count_views(spark: SparkSession, lines: DataFrame, dictionary: DataFrame,
@@ -37,19 +46,15 @@ def write_count_views(spark: SparkSession, lines: DataFrame, dictionary: DataFra
     # One narrow projection serves both outputs, so the raw lines are read and
     # parsed once: rejected rows keep their provenance, valid rows only the
     # user and the query.
-    narrow = parsed.select(
+    narrow = materialize(parsed.select(
         *[F.when(bad, F.col(c)).alias(c) for c in keep], "reject_reason",
-        "user_id", "query").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parse.rejected(narrow, keep).write.mode("overwrite").parquet(paths["quarantine"])
-        searches = parse.searches(narrow.where(~bad))
-        (counts.user_query_counts(searches)
-         .write.mode("overwrite").parquet(paths["user_query_counts"]))
-    finally:
-        narrow.unpersist()
+        "user_id", "query"), "parsed")
+    parse.rejected(narrow, keep).write.mode("overwrite").parquet(paths["quarantine"])
+    searches = parse.searches(narrow.where(~bad))
+    counts.user_query_counts(searches).write.mode("overwrite").parquet(paths["user_query_counts"])
     uqc = spark.read.parquet(paths["user_query_counts"])
     counts.query_counts_from_user_counts(uqc).write.mode("overwrite").parquet(paths["query_counts"])
-    terms = segment.segment_queries(uqc.select("query").distinct(), dictionary, stop_words)
+    terms = segment_once(uqc.select("query").distinct(), dictionary, stop_words)
     counts.term_user_counts(uqc, terms).write.mode("overwrite").parquet(paths["term_user_counts"])
     return paths
 

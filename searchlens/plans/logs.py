@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import counts, parse, rank, segment
 from searchlens.operators import timeline
+from searchlens.plans.jobs import count_views_job, segment_once
 from searchlens.session import materialize
 from searchlens.sources import tables
 
@@ -49,7 +50,7 @@ def stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmented(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
     queries = uqc.select("query").distinct()
-    return segment.segment_queries(queries, dictionary(spark, data_dir), stops(spark, data_dir))
+    return segment_once(queries, dictionary(spark, data_dir), stops(spark, data_dir))
 
 
 def term_counts_for(spark: SparkSession, data_dir: str, uqc: DataFrame) -> DataFrame:
@@ -138,9 +139,7 @@ def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     only) are written once, since they feed both the distinct queries to
     segment and the join."""
     s = materialize(folder_searches(spark, data_dir).select("user_id", "query"), "searches")
-    seg = segment.segment_queries(s.select("query").distinct(), dictionary(spark, data_dir),
-                                  stops(spark, data_dir))
-    return counts.term_occurrences(s, seg)
+    return counts.term_occurrences(s, segmented(spark, data_dir, s))
 
 
 def term_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +157,6 @@ def term_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_folder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job: write quarantine and the three views as tables, then
     return them as one ``view, zkey, member, cnt`` table."""
-    from searchlens.plans.jobs import count_views_job
-
     return count_views_job(spark, folder_lines(spark, data_dir),
                            dictionary(spark, data_dir), stops(spark, data_dir),
                            "log_folder_counts")

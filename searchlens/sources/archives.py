@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +41,13 @@ def read_log_archives(spark: SparkSession, folder: str, pattern: str = "*") -> D
             .option("pathGlobFilter", pattern).load(folder))
 
 
-def member_lines(data: bytes) -> list[str]:
-    """A member's text cut at line feeds; a CR right before a LF is removed
-    and the empty piece after a final LF is not a line."""
-    pieces = data.decode("utf-8", errors="replace").split("\n")
-    last = pieces.pop()
-    lines = [p[:-1] if p.endswith("\r") else p for p in pieces]
-    if last:
-        lines.append(last)
-    return lines
+def member_lines(member: Iterable[bytes]) -> Iterator[str]:
+    """The lines of an open member, read one at a time.  A CR right before a LF
+    is removed and the empty piece after a final LF is not a line."""
+    for line in member:
+        if line.endswith(b"\n"):
+            line = line[:-1].removesuffix(b"\r")
+        yield line.decode("utf-8", errors="replace")
 
 
 def _unpack(path: str, content: bytes, member_suffix: str, archive_suffix: str):
@@ -72,9 +70,10 @@ def _unpack(path: str, content: bytes, member_suffix: str, archive_suffix: str):
             if info.is_dir() or not info.filename.endswith(member_suffix):
                 continue
             members += 1
-            for line in member_lines(zf.read(info)):
-                total += 1
-                yield (path, info.filename, line, None, None, None, None)
+            with io.BufferedReader(zf.open(info)) as member:
+                for line in member_lines(member):
+                    total += 1
+                    yield (path, info.filename, line, None, None, None, None)
     yield (path, None, None, True, members, total, None)
 
 

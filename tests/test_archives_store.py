@@ -47,9 +47,13 @@ def test_unpack_lines_and_inventory(spark):
 
 
 def test_member_lines():
-    assert archives.member_lines(b"x\r\ny\r") == ["x", "y\r"]
-    assert archives.member_lines(b"") == []
-    assert archives.member_lines(b"\n") == [""]
+    lines = lambda data: list(archives.member_lines(io.BytesIO(data)))
+    assert lines(b"x\r\ny\r") == ["x", "y\r"]
+    assert lines(b"") == []
+    assert lines(b"\n") == [""]
+    # Made-up damage: a character cut off by the line's end.
+    assert lines("天\n气".encode()[:-1]) == ["天", "�"]
+    assert lines("天".encode()[:2] + b"\r\nx") == ["�", "x"]
 
 
 def test_merge_counts_is_order_free(spark):

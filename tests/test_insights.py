@@ -54,6 +54,19 @@ def test_heavy_hitters_and_quantiles(spark):
         assert min(abs(k - target) for k in ranks) <= 0.005 * n
 
 
+def test_heavy_hitters_among_more_values_than_one_sketch_tracks(spark):
+    # 100 values with 300 rows and more stand among 20,000 single ones.
+    hot = spark.range(100).selectExpr("concat('hot', id) as query",
+                                      "explode(sequence(1, 300 + 3 * id)) as i")
+    rare = spark.range(20000).selectExpr("concat('rare', id) as query", "1L as i")
+    df = hot.select("query").union(rare.select("query")).repartition(4)
+    top = sketches.approx_top(df, "query", 100, tracked=1024).collect()
+    assert {r["query"] for r in top} == {f"hot{i}" for i in range(100)}
+    for r in top:
+        exact = 300 + 3 * int(r["query"][3:])
+        assert abs(r["cnt"] - exact) <= 0.01 * exact
+
+
 def test_clusters_separate_obvious_groups(spark):
     rows = []
     for i in range(30):
@@ -74,9 +87,19 @@ def test_discovery_finds_a_repeated_unknown_word(spark, scratch):
     queries += [("天气", 50), ("北京天气", 20)]
     qc = spark.createDataFrame(queries, "query string, cnt long")
     words = spark.createDataFrame([("天气",), ("北京",)], "word string")
-    found = discovery.discover_words(spark, qc, words, scratch, min_clicks=20, min_runs=3,
+    stops = spark.createDataFrame([("的",)], "word string")
+    found = discovery.discover_words(spark, qc, words, stops, scratch, min_clicks=20, min_runs=3,
                                      min_cohesion=0.3)
     got = {r["word"]: r["round"] for r in found.collect()}
-    assert "鸡蛋" in got
+    assert got["鸡蛋"] == 1
     assert "天气" not in got
-    assert set(got.values()) <= {1, 2, 3, 4, 5}
+
+
+def test_discovery_grows_long_words_without_stop_words(spark, scratch):
+    # Made-up queries: one unknown word of six characters, often after 的.
+    queries = [(f"{pre}的哈尔滨工业大", 10) for pre in "买煮炒卖"]
+    qc = spark.createDataFrame(queries, "query string, cnt long")
+    empty = spark.createDataFrame([], "word string")
+    stops = spark.createDataFrame([("的",)], "word string")
+    found = discovery.discover_words(spark, qc, empty, stops, scratch)
+    assert [(r["word"], r["clicks"]) for r in found.collect()] == [("哈尔滨工业大", 40)]
