@@ -90,23 +90,26 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
 def _threads(replies: DataFrame) -> DataFrame:
     """For messages that answer another: the ``thread`` (the turn that began
-    it) and the ``depth`` below it.  Each round doubles how far up everyone
-    has looked, so long threads take few rounds."""
-    roots = replies.select("conv", F.col("parent").alias("turn")).distinct().join(
-        replies, ["conv", "turn"], "left_anti").select(
-        "conv", "turn", F.col("turn").alias("thread"), F.lit(0).alias("depth"))
-    found = materialize(replies.select(
-        "conv", "turn", F.col("parent").alias("thread"), F.lit(1).alias("depth")).union(roots),
-        "threads")
-    while True:
-        above = found.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("top"),
-                             F.col("depth").alias("more"))
-        found = materialize(found.join(above, ["conv", "thread"]).select(
-            "conv", "turn", F.col("top").alias("thread"), (F.col("depth") + F.col("more")).alias(
-                "depth"), (F.col("more") > 0).alias("moved")), "threads")
-        if not found.where("moved").limit(1).count():
-            return found.drop("moved")
-        found = found.drop("moved")
+    it) and the ``depth`` below it.
+
+    Each round doubles how far up the messages have looked, so long threads take
+    few rounds.  Only those that have not seen the beginning look again.
+    """
+    answers = replies.select("conv", F.col("turn").alias("thread"), F.lit(False).alias("began"))
+    first = materialize(replies.withColumnRenamed("parent", "thread").join(
+        answers, ["conv", "thread"], "left").select(
+        "conv", "turn", "thread", F.lit(1).alias("depth"),
+        F.coalesce("began", F.lit(True)).alias("done")), "threads")
+    done, waiting = first.where("done"), first.where("NOT done")
+    while waiting.limit(1).count():
+        above = done.union(waiting).select(
+            "conv", F.col("turn").alias("thread"), F.col("thread").alias("top"),
+            F.col("depth").alias("more"), F.col("done").alias("seen"))
+        looked = materialize(waiting.join(above, ["conv", "thread"]).select(
+            "conv", "turn", F.col("top").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"), F.col("seen").alias("done")), "threads")
+        done, waiting = done.union(looked.where("done")), looked.where("NOT done")
+    return done.drop("done")
 
 
 def reply_order(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
