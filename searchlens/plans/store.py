@@ -12,6 +12,8 @@ instead of one lookup per request.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,28 +92,33 @@ def store_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.consistency(tables.store_dump(spark, data_dir))
 
 
-def upserted_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def upserted_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The store dump plus the log folder's counts, merged once.
 
     The dump is loaded into a store folder, then the log-folder views are
     merged under an input id naming the data folder; merging the same input
-    again adds nothing.
+    again into the same ``folder`` adds nothing.
     """
-    table = store.StoreTable(spark, work_dir(spark, "store"))
+    table = store.StoreTable(spark, folder or work_dir(spark, "store"))
     table.merge(tables.store_dump(spark, data_dir), f"dump:{data_dir}")
     delta = store.to_store_layout(logs.log_folder_counts(spark, data_dir))
     return table.merge(delta, f"log_folder:{data_dir}")
 
 
-def store_upsert_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserted_store(spark, data_dir)
+def store_upsert_from_logs(spark: SparkSession, data_dir: str,
+                           folder: str | None = None) -> DataFrame:
+    return upserted_store(spark, data_dir, folder)
 
 
 def upserted_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_page(upserted_store(spark, data_dir))
 
 
-def sorted_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries an export writes: the log folder's views in store layout
-    with absolute scores."""
-    return store.to_store_layout(logs.log_folder_counts(spark, data_dir))
+def sorted_set_export(spark: SparkSession, data_dir: str,
+                      connect: Callable[[], store.SortedSetWriter] | None = None) -> DataFrame:
+    """Export the log folder's views, with absolute scores, through the store
+    clients that ``connect`` makes; without it, nothing is sent.  Returns the entries."""
+    entries = store.to_store_layout(logs.log_folder_counts(spark, data_dir))
+    if connect:
+        store.export_sorted_sets(entries, connect)
+    return entries

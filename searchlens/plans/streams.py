@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.functions.text import latest_time_at_or_before, start_of_hour
 from searchlens.operators import counts, parse, rank
@@ -60,16 +61,18 @@ EXTRA_OUTPUT_FNS = {"user_sketch": _user_sketch}
 
 def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int | None = None,
                      files_per_trigger: int = FILES_PER_TRIGGER,
-                     extras: tuple[str, ...] = ()) -> DeltaStore:
+                     extras: tuple[str, ...] = (), folder: str | None = None) -> DeltaStore:
     """Run the counting job over the whole topic; returns its delta store.
 
     ``extras`` names further per-batch outputs to keep besides the three
     views (``hourly_query_counts``, ``term_counts``, ``user_sketch``).  With
     ``fail_once_after`` the first run stops with an error after that batch's
     output is written but before its commit, and the job is started again
-    from the same checkpoint, as an operator would after a crash.
+    from the same checkpoint, as an operator would after a crash.  Store and
+    checkpoint are kept in ``folder``; a later run with the same one goes on where
+    this one ended.
     """
-    folder = work_dir(spark, "topic_counts")
+    folder = folder or work_dir(spark, "topic_counts")
     store = pipeline.count_store(spark, f"{folder}/store", EXTRA_VIEWS)
     checkpoint = f"{folder}/checkpoint"
     failed = []
@@ -99,8 +102,26 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
     return store
 
 
-def topic_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.store_as_views(run_topic_counts(spark, data_dir))
+def start_topic_job(spark: SparkSession, servers: str, name: str, folder: str,
+                    lexicon: DataFrame, stop_words: DataFrame, starting_offsets: str = "earliest",
+                    max_offsets_per_trigger: int | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Count a live Kafka topic until stopped.
+
+    The views are in ``<folder>/store`` (read them with ``pipeline.count_store`` and
+    ``pipeline.store_as_views``), the progress in ``<folder>/checkpoint``; started
+    again with the same folder, the job goes on where it ended."""
+    records = topic.read_topic(spark, servers, name, starting_offsets,
+                               max_offsets_per_trigger=max_offsets_per_trigger)
+    return pipeline.start_counts_stream(
+        pipeline.topic_lines(records), pipeline.count_store(spark, f"{folder}/store"),
+        f"{folder}/checkpoint", lexicon, stop_words, carry=("partition", "offset", "payload"),
+        trigger=trigger)
+
+
+def topic_stream_counts(spark: SparkSession, data_dir: str,
+                        folder: str | None = None) -> DataFrame:
+    return pipeline.store_as_views(run_topic_counts(spark, data_dir, folder=folder))
 
 
 def stream_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +183,9 @@ def _live_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_live(spark: SparkSession, data_dir: str, keys: list[str], job: str,
-              board: int | None = None, tie: str | None = None) -> str:
-    folder = work_dir(spark, job)
+              board: int | None = None, tie: str | None = None,
+              folder: str | None = None) -> str:
+    folder = folder or work_dir(spark, job)
     q = live.start_live_counts(_live_searches(spark, data_dir), keys,
                                f"{folder}/live", f"{folder}/checkpoint",
                                board_size=board, tie=tie, trigger=BACKFILL)
@@ -171,13 +193,16 @@ def _run_live(spark: SparkSession, data_dir: str, keys: list[str], job: str,
     return f"{folder}/live"
 
 
-def stream_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_live(spark, data_dir, ["query"], "stream_query_counts")
+def stream_query_counts(spark: SparkSession, data_dir: str,
+                        folder: str | None = None) -> DataFrame:
+    root = _run_live(spark, data_dir, ["query"], "stream_query_counts", folder=folder)
     return live.live_totals(spark, root, ["query"], "query string")
 
 
-def stream_user_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_live(spark, data_dir, ["user_id", "query"], "stream_user_query_counts")
+def stream_user_query_counts(spark: SparkSession, data_dir: str,
+                             folder: str | None = None) -> DataFrame:
+    root = _run_live(spark, data_dir, ["user_id", "query"], "stream_user_query_counts",
+                     folder=folder)
     return live.live_totals(spark, root, ["user_id", "query"], "user_id string, query string")
 
 

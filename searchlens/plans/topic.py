@@ -101,6 +101,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str,
     return sums.where(F.col("in_files") != F.col("in_topic"))
 
 
-def log_shipping_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every .log line wrapped in a JSON envelope naming its source file."""
-    return topic.to_envelopes(logs.folder_lines(spark, data_dir))
+def log_shipping_envelopes(spark: SparkSession, data_dir: str,
+                           servers: str | None = None) -> DataFrame:
+    """Every .log line wrapped in a JSON envelope naming its source file.  Given
+    Kafka ``servers``, also publishes each as a record of the click-log topic."""
+    envelopes = topic.to_envelopes(logs.folder_lines(spark, data_dir))
+    if servers:
+        topic.write_topic(envelopes, servers, TOPIC)
+    return envelopes

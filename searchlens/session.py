@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "searchlens",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create or reuse a session with adaptive execution switched on."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create or reuse a session with adaptive execution switched on.
+
+    ``shuffle_partitions`` is Spark's own setting if not given.  A stateful stream
+    keeps the number it was first started with, so choose it for the cluster."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "searchlens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

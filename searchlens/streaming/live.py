@@ -20,6 +20,9 @@ proportional to the batch, not to the number of keys ever seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,8 @@ from searchlens.operators import rank
 from searchlens.streaming.deltas import DeltaStore
 
 SNAPSHOTS = "totals"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _snapshot_id(store: DeltaStore) -> int:
@@ -99,6 +104,18 @@ class LiveSink:
             self.compact(batch_id)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which spills to
+    disk, so the number of keys is not bound by executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: str,
                       board_size: int | None = None, tie: str | None = None,
                       trigger: dict | None = None,
@@ -107,11 +124,12 @@ def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: s
     spark = rows.sparkSession
     store = DeltaStore(spark, root, {})
     totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
-    return (totals.writeStream.outputMode("update")
-            .foreachBatch(LiveSink(store, keys, board_size, tie, compact_every))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .start())
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(LiveSink(store, keys, board_size, tie, compact_every))
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"processingTime": "10 seconds"})))
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def live_totals(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
