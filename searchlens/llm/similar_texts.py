@@ -4,17 +4,21 @@ A text is the set of its five-word shingles.  A signature of ``COORDINATES`` min
 stands for the set: two signatures agree in as many places, on average, as
 the sets are similar.
 
-The join follows chosen paths.  A run puts each text into the bucket of one
-sampled coordinate; texts of a small bucket are compared with each other.  A
-large bucket is split again by sampled coordinates, until all are small.
+The join has two steps.  The first gathers families: what may be similar, going by
+the signatures, ends up in one family.  It follows chosen paths.  A run puts each text
+into the bucket of one sampled coordinate; texts of a small bucket are compared with
+each other.  A large bucket is split again by sampled coordinates, until all are small.
 Runs repeat until a pair at the threshold is missed with a probability under
 ``1 - recall``.
 
-Families of thousands of near copies never fall apart that way.  So every
-large bucket is first dealt into random blocks; in each, texts are linked to their
-most similar one and to the block's centre, and the most central text of all
-leads the bucket: what is similar to it is linked to it and needs no further
-splitting.  The links found connect a family without listing all its pairs.
+Thousands of near copies never fall apart that way.  So the most central text
+found in a large bucket leads it, and what may be similar to the leader needs no further
+splitting.  Whatever may be similar to such a text is at most twice as far from
+the leader, so all texts within that distance join the leader's family.
+
+The second step compares all texts of a family by their shingles, each pair once.  It
+keeps how many similar texts each one has, and links that connect them without
+listing all pairs.
 """
 
 from __future__ import annotations
@@ -40,6 +44,10 @@ COORDINATES = 128
 BLOCK = 256
 #: Coordinates by which a large bucket is split.
 SPLITS = 2
+#: Texts of a family that are compared with each other at a time, about.
+PART = 512
+#: Shingles that are compared at a time.
+COLUMNS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x5851F42D4C957F2D)
@@ -145,64 +153,69 @@ def _agreement(marks: np.ndarray) -> np.ndarray:
     return same
 
 
-def _links_of_block(nodes: np.ndarray, marks: np.ndarray, least: float
-                    ) -> tuple[list[tuple[int, int, int]], int, int]:
-    """Links of one block: all of a few texts; of more, each text's with its
-    most similar one and with the centre.  Also the centre and how close it is."""
-    same = _agreement(marks)
-    np.fill_diagonal(same, 0)
-    centre = int(np.where(same >= least, same, 0).sum(axis=1, dtype=np.int64).argmax())
-    if len(nodes) <= 8:
-        a, b = np.nonzero(np.triu(same >= least))
-    else:
-        a = np.tile(np.arange(len(nodes)), 2)
-        b = np.concatenate([same.argmax(axis=1), np.full(len(nodes), centre)])
-        keep = same[a, b] >= least
-        a, b = a[keep], b[keep]
-    return (list(zip(nodes[a].tolist(), nodes[b].tolist(), same[a, b].tolist())), centre,
-            int((same[centre] >= least).sum()))
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` texts, the first one that the pairs ``a``, ``b`` connect it to."""
+    root = np.arange(n)
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, a, root[b])
+        np.minimum.at(lower, b, root[a])
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]
+                  ) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Rows that come sorted by ``keys``, and where each group starts and ends.
+    No group is torn apart."""
+    held: pa.Table | None = None
+
+    def cuts(rows: pa.Table) -> list[int]:
+        values = [rows.column(k).to_numpy() for k in keys]
+        return (np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0)) + 1).tolist()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        if found := cuts(held):  # the last group may go on in the next batch
+            yield held.slice(0, found[-1]), list(zip([0, *found[:-1]], found))
+            held = held.slice(found[-1])
+    if held is not None:
+        yield held, [(0, held.num_rows)]
 
 
 def _compare(least: float):
-    """Compare the texts of each block.  Rows come sorted by path and block."""
+    """Compare the signatures of each block.  Rows come sorted by path and block.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
+    In a small bucket, texts that may be similar are linked, directly or by way of others.
+    Of a large bucket's block, the centre and how many are close to it are returned."""
 
-        def results(rows: pa.Table) -> pa.RecordBatch:
-            path, block = (rows.column(c).to_numpy() for c in ("path", "block"))
-            node, large = rows.column("node").to_numpy(), rows.column("large").to_numpy()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, groups in _whole_groups(batches, ["path", "block"]):
+            path, node, large = (rows.column(c).to_numpy() for c in ("path", "node", "large"))
             marks = _matrix(rows.column("marks"))
-            cuts = np.flatnonzero((path[1:] != path[:-1]) | (block[1:] != block[:-1])) + 1
-            links, leaders = [], []
-            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(path)]):
-                if end - start > 1:
-                    found, centre, near = _links_of_block(node[start:end], marks[start:end], least)
-                    links += found
-                    if large[start]:
-                        leaders.append((int(path[start]), near, int(node[start + centre]),
-                                        marks[start + centre].tobytes()))
-                elif large[start]:
-                    leaders.append((int(path[start]), 0, int(node[start]), marks[start].tobytes()))
-            rows = [(a, b, n, None, None) for a, b, n in links]
-            rows += [(node, None, near, path, mark) for path, near, node, mark in leaders]
+            out = []
+            for start, end in groups:
+                near = _agreement(marks[start:end]) >= least
+                nodes = node[start:end]
+                if large[start]:
+                    close = near.sum(axis=1)
+                    centre = int(close.argmax())
+                    out.append((int(nodes[centre]), None, int(close[centre]), int(path[start]),
+                                marks[start + centre].tobytes()))
+                    continue
+                root = _roots(len(nodes), *np.nonzero(np.triu(near, 1)))
+                linked = root != np.arange(len(nodes))
+                out += [(a, b, None, None, None) for a, b in zip(
+                    nodes[linked].tolist(), nodes[root[linked]].tolist())]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                ["a", "b", "same", "path", "marks"])
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch])
-            held = rows if held is None else pa.concat_tables([held, rows])
-            path, block = (held.column(c).to_numpy() for c in ("path", "block"))
-            last = int(np.flatnonzero((path != path[-1]) | (block != block[-1])).max(initial=-1)) + 1
-            if last:  # the last block may go on in the next batch
-                yield results(held.slice(0, last))
-                held = held.slice(last)
-        if held is not None and held.num_rows:
-            yield results(held)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)],
+                ["a", "b", "close", "path", "marks"])
 
     return compare
 
@@ -222,24 +235,30 @@ def _step(columns: list[str], choices: int, seed: int):
     return step
 
 
-def _near_leader(least: float):
-    """Whether each text agrees with its bucket's leader."""
+def _near_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many coordinates each text agrees with its bucket's leader."""
+    for batch in batches:
+        if batch.num_rows:
+            same = (_matrix(batch.column("marks")) == _matrix(batch.column("leader_marks"))
+                    ).sum(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("path", "node", "marks", "leader")],
+                 pa.array(same)], ["path", "node", "marks", "leader", "same"])
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                same = (_matrix(batch.column("marks")) == _matrix(batch.column("leader_marks"))
-                        ).sum(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c) for c in ("path", "node", "marks", "leader")],
-                     pa.array(same)], ["path", "node", "marks", "leader", "same"])
 
-    return near
+def _gathered(links: DataFrame) -> DataFrame:
+    """Connect the same texts by fewer links: each text ``a`` keeps one of those it is
+    linked to, and the others are linked to that one, mostly over and over the same."""
+    found = links.groupBy("a").agg(F.collect_set("b").alias("found")).withColumn(
+        "first", F.array_min("found"))
+    return found.select("first", F.explode(F.transform(
+        "found", lambda b: F.when(b == F.col("first"), F.col("a")).otherwise(b))).alias("a")).select(
+        "a", F.col("first").alias("b")).distinct()
 
 
-def candidate_links(nodes: DataFrame, least: float, runs: int) -> DataFrame:
-    """Links ``a``, ``b``, ``same`` (coordinates that agree, ``least`` or
-    more) between rows of ``nodes`` (``node``, ``marks``)."""
+def family_links(nodes: DataFrame, least: float, runs: int) -> DataFrame:
+    """Links ``a``, ``b`` between rows of ``nodes`` (``node``, ``marks``) that connect
+    all whose signatures agree in ``least`` coordinates or more."""
     spark = nodes.sparkSession
     start = spark.range(runs).select(F.xxhash64("id").alias("path"))
     seeds = [r["path"] for r in start.collect()]
@@ -258,32 +277,33 @@ def candidate_links(nodes: DataFrame, least: float, runs: int) -> DataFrame:
             F.pmod(F.xxhash64("node", F.lit(level), "path"), blocks).alias("block")), "buckets")
         compared = materialize(
             placed.repartition("path", "block").sortWithinPartitions("path", "block")
-            .mapInArrow(_compare(least), "a long, b long, same long, path long, marks binary"),
+            .mapInArrow(_compare(least), "a long, b long, close long, path long, marks binary"),
             "compared")
-        found.append(compared.where("path IS NULL").select("a", "b", "same"))
+        found.append(compared.where("path IS NULL").select("a", "b"))
         leaders = compared.where("path IS NOT NULL").groupBy("path").agg(
             F.max_by(F.struct(F.col("a").alias("leader"), F.col("marks").alias("leader_marks")),
-                     F.struct("same", "a")).alias("best")).select("path", "best.*")
+                     F.struct("close", "a")).alias("best")).select("path", "best.*")
         if not compared.where("path IS NOT NULL").limit(1).count():
             break
         leaders = materialize(leaders, "leaders")
         judged = materialize(placed.where("large").join(leaders, "path").mapInArrow(
-            _near_leader(least), "path long, node long, marks binary, leader long, same long"),
+            _near_leader, "path long, node long, marks binary, leader long, same long"),
             "led")
-        found.append(judged.where((F.col("same") >= least) & (F.col("node") != F.col("leader")))
-                     .select(F.col("node").alias("a"), F.col("leader").alias("b"), "same"))
+        # Texts like the leader are not split further.  What resembles them differs
+        # from the leader in twice as many coordinates at most.
+        found.append(judged.where(
+            (F.col("same") >= 2 * least - COORDINATES) & (F.col("node") != F.col("leader")))
+            .select(F.col("node").alias("a"), F.col("leader").alias("b")))
         level += 1
-        # The leader has met everyone; texts like it are linked already.
         rows = materialize(
-            judged.where((F.col("same") < least) & (F.col("node") != F.col("leader")))
+            judged.where(F.col("same") < least)
             .select("path", "node", "marks")
             .mapInArrow(_step(["node", "marks"], SPLITS, level),
                         "path long, node long, marks binary"), "paths")
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
-    return links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.max("same").alias("same"))
+    return _gathered(links)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,16 +316,49 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
-def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        similar = []
-        for one, other in zip(*[batch.column(c).to_pylist() for c in ("one", "other")]):
-            x, y = np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            similar.append(both / max(len(x) + len(y) - both, 1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(similar, pa.float64())],
-            ["a", "b", "similarity"])
+def _common(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``one`` shares with each of ``two``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    keep = shared[column]
+    owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(one), len(two)), np.int64)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        held = np.zeros((len(sets), int(column[end - 1]) - first + 1), np.float32)
+        held[owner[start:end], column[start:end] - first] = 1
+        common += (held[one] @ held[two].T).astype(np.int64)
+    return common
+
+
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of two parts of a family, or of one part, by their shingles.
+
+    Returns each text that is similar to others, how many they are, and one text that all
+    connected to it are linked with."""
+    for rows, groups in _whole_groups(batches, ["component", "one", "two"]):
+        node, part, one, two = (rows.column(c).to_numpy() for c in ("node", "part", "one", "two"))
+        shingles, out = rows.column("shingles"), []
+        for start, end in groups:
+            sets = [np.frombuffer(s, np.uint32) for s in shingles.slice(start, end - start).to_pylist()]
+            a, b = (np.flatnonzero(part[start:end] == side[start]) for side in (one, two))
+            if not len(a) or not len(b):
+                continue
+            common, sizes = _common(sets, a, b), np.array([len(s) for s in sets])
+            x, y = np.nonzero(common / (sizes[a][:, None] + sizes[b] - common) >= SIMILAR)
+            x, y = a[x], b[y]
+            if one[start] == two[start]:
+                x, y = x[x < y], y[x < y]
+            found = np.bincount(np.concatenate([x, y]), minlength=len(sets))
+            root, some = _roots(len(sets), x, y), found > 0
+            nodes = node[start:end]
+            out.append((nodes[some], nodes[root[some]], found[some]))
+        if out:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in zip(*out)], ["a", "b", "n_links"])
 
 
 def similar_classes(docs: DataFrame, recall: float = 0.99999, key: str = "doc_id",
@@ -313,18 +366,15 @@ def similar_classes(docs: DataFrame, recall: float = 0.99999, key: str = "doc_id
     """Group texts whose five-word shingles are ``SIMILAR`` or more.
 
     Returns per row of ``docs``: ``key``, ``class_id`` (the smallest key of
-    its class) and ``n_links``, the links found between its text and others
-    of the class.  Copies of one text, word for word, share a class and their
+    its class) and ``n_links``, how many other texts are similar to its own.
+    Copies of one text, word for word, count as one and share a class and their
     links.  Keys are integers.  Rows that share a key count as one document;
     a row without key gets the class of its text, null if no copy has a key.
     Texts of fewer than five words only match their copies; null and empty
     texts, and ones of white space, match nothing: ``class_id`` is the key.
-
-    Pairs whose signatures nearly coincide are taken as they are; those nearer to the
-    threshold are compared exactly.
     """
     spread = math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
-    least, sure = (COORDINATES * (SIMILAR + s * spread) for s in (-4, 4))
+    least = COORDINATES * (SIMILAR - 4 * spread)
     runs = math.ceil(math.log(1 - recall) / math.log(1 - SIMILAR))
 
     rows = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
@@ -334,23 +384,26 @@ def similar_classes(docs: DataFrame, recall: float = 0.99999, key: str = "doc_id
         F.min("key").alias("node")), "owners")
     nodes = sketched.where(F.col("n_words") >= WORDS).join(
         owners, ["d1", "d2"]).where("key = node").dropDuplicates(["node"]).select("node", "marks")
-    links = materialize(candidate_links(materialize(nodes, "nodes"), least, runs), "links")
-
-    close = links.where(F.col("same") < sure)
-    ends = materialize(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+    families = materialize(connected_components(
+        materialize(family_links(materialize(nodes, "nodes"), least, runs), "links")), "families")
     sets = materialize(
         rows.where("key IS NOT NULL").withColumnRenamed("key", "node").join(
-            broadcast_if_small(ends), "node")
+            broadcast_if_small(families.select("node")), "node")
         .dropDuplicates(["node"]).mapInArrow(_sets, "node long, shingles binary"), "shingles")
-    side = lambda end, name: sets.select(F.col("node").alias(end), F.col("shingles").alias(name))
-    checked = close.join(side("a", "one"), "a").join(side("b", "other"), "b").select(
-        "a", "b", "one", "other").mapInArrow(_exact, "a long, b long, similarity double")
-    links = materialize(links.where(F.col("same") >= sure).select("a", "b").union(
-        checked.where(F.col("similarity") >= SIMILAR).select("a", "b")), "links")
-
-    classes = connected_components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
-        F.count("*").alias("n_links"))
+    # A large family is dealt into parts; each part meets itself and every other.
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    dealt = families.join(sizes, "component").select(
+        "node", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    meetings = ["component", "one", "two"]
+    links = materialize(
+        dealt.select("node", "component", "part", F.least("part", "other").alias("one"),
+                     F.greatest("part", "other").alias("two")).join(sets, "node")
+        .repartition(*meetings).sortWithinPartitions(*meetings)
+        .mapInArrow(_match, "a long, b long, n_links long"), "links")
+
+    classes = connected_components(_gathered(links))
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     of_text = materialize(owners.join(classes, "node", "left").join(degrees, "node", "left").select(
         "d1", "d2", F.coalesce("component", "node").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")

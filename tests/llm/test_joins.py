@@ -48,6 +48,21 @@ def test_similar_classes_equal_brute_force(spark):
     assert similar_texts.similar_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    rng = random.Random(4)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template, pages = words(104), []
+    for i in range(2000):  # 0.7 alike
+        pages.append(template + words(21))
+        if i < 100:  # and a copy 0.95 alike
+            pages.append(pages[-1][:-3] + words(1) + pages[-1][-2:])
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: (r["class_id"], r["n_links"])
+             for r in similar_texts.similar_classes(docs).collect()}
+    assert found == {i: (i - i % 2, 1) if i < 200 else (i, 0) for i in range(len(pages))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(500, 400), (7, 7)], "a long, b long"))
