@@ -63,6 +63,25 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert found == {i: (i - i % 2, 1) if i < 200 else (i, 0) for i in range(len(pages))}
 
 
+def test_classes_within_a_family_hold_together(spark):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template, pages = words(104), []
+    for _ in range(10):  # two tight pairs, 0.84 alike, within a family 0.7 alike
+        group = template + words(12)
+        for _ in range(2):
+            page = group + words(9)
+            pages += [page, page[:-1] + words(1)]
+    pages += [template + words(21) for _ in range(110)]
+    texts = [" ".join(p) for p in pages]
+    near = {(a, b) for a in range(len(texts)) for b in range(a) if _similarity(texts[a], texts[b]) >= 0.8}
+    assert len(near) == 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["class_id"], r["n_links"])
+             for r in similar_texts.similar_classes(docs).collect()}
+    assert found == {i: (i - i % 4, 3) if i < 40 else (i, 0) for i in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(500, 400), (7, 7)], "a long, b long"))
