@@ -2,10 +2,11 @@
 
 The first line stays, by document id and place in the document; later ones
 that equal it, or that ``EDITS`` insertions, deletions or replacements of a character turn into
-it, go.  Lines under ``LEAST_CHARS`` characters always stay, as short ones
-repeat by chance.
+it, go.  Lines under ``LEAST_CHARS`` characters also repeat by chance: they
+go only if they are equal, and only if ``LEAST_DOCS`` documents or more hold the line, as
+menus and footers do.  Blank ones stay.
 
-Each distinct line is reduced to hashes of its segments and of the places
+Each distinct longer line is reduced to hashes of its segments and of the places
 where segments of a similar line could be (see :mod:`line_keys`).  Only the
 few lines that share a hash with another are read again and compared, by the
 edit distance within a band of ``EDITS`` around the diagonal.
@@ -22,14 +23,15 @@ from searchlens.session import materialize
 
 EDITS = 2
 LEAST_CHARS = 24
+LEAST_DOCS = 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Long enough lines: ``place`` (document and line number in one value that sorts
+    """All but short blank lines: ``key``, ``place`` (document and line number in one value that sorts
     like the pair), ``line``, ``chars`` and ``h``, the line's hash."""
     rows = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return rows.where(F.length("line") >= LEAST_CHARS).select(
-        (F.col("key").cast("decimal(20,0)") * F.lit(1 << 32) + F.col("at"))
+    return rows.where((F.length("line") >= LEAST_CHARS) | F.col("line").rlike(r"\S")).select(
+        "key", (F.col("key").cast("decimal(20,0)") * F.lit(1 << 32) + F.col("at"))
         .cast("decimal(38,0)").alias("place"),
         "line", F.length("line").alias("chars"), F.xxhash64("line").alias("h"))
 
@@ -88,6 +90,14 @@ def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) ->
         F.min("like").alias("like"))
 
 
+def _short_repeats(lines: DataFrame) -> DataFrame:
+    """Short lines that many documents hold: ``h`` and the ``first`` place."""
+    return lines.where(F.col("chars") < LEAST_CHARS).groupBy("h", "key").agg(
+        F.min("place").alias("place")).groupBy("h").agg(
+        F.min("place").alias("first"), F.count("*").alias("docs")).where(
+        F.col("docs") >= LEAST_DOCS).select("h", "first")
+
+
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that repeats an earlier one.
 
@@ -99,7 +109,8 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     docs = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text")).where(
         "key IS NOT NULL")
-    lines = _lines(docs)
+    all_lines = _lines(docs)
+    lines = all_lines.where(F.col("chars") >= LEAST_CHARS)
     own, probe = (f(F.col("line"), F.col("chars"), EDITS) for f in (own_keys, probe_keys))
     hashes = {f"k{i}": k for i, k in enumerate(own + probe)}
     distinct = materialize(
@@ -109,8 +120,9 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     edited = materialize(_edited_lines(distinct, lines, len(hashes), len(own)), "edited")
     marked = materialize(
         distinct.select("h", F.col("place").alias("first"), "last").join(edited, "h", "left")
-        .where("last > first OR like IS NOT NULL").select("h", "first", "like"), "marked")
-    found = lines.select("h", "place").join(broadcast_if_small(marked), "h").where(
+        .where("last > first OR like IS NOT NULL").select("h", "first", "like")
+        .unionByName(_short_repeats(all_lines), allowMissingColumns=True), "marked")
+    found = all_lines.select("h", "place").join(broadcast_if_small(marked), "h").where(
         "place > first OR like IS NOT NULL").select("place", F.coalesce("like", "first").alias("like"))
     line = lambda place: F.pmod(place, F.lit(1 << 32)).cast("int")
     doc = lambda place: F.floor((place - F.pmod(place, F.lit(1 << 32))) / F.lit(1 << 32)).cast("long")

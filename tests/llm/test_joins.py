@@ -124,6 +124,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert left[90] == "" and left[91] is None and left[92] == "short\nshort"
 
 
+def test_short_lines_of_many_documents_repeat(spark):
+    texts = ["Home | About\nYes.", "One\nHome | About\n\n", "Yes.\n\nHome | About\nHome | About", "\nhome | About",
+             "Two\nTwo\nTwo"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in repeated_lines.find_repeated_lines(docs).collect()}
+    assert found == {(1, 1, 0, 0), (2, 2, 0, 0), (2, 3, 0, 0)}
+
+
 def test_quotations_lead_to_their_messages(spark):
     messages = [  # invented mails
         ("c", 1, "Shall we meet on Monday morning?\nI have a room."),
