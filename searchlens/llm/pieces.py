@@ -182,7 +182,7 @@ class PieceMerger:
     def learn(self, segments: list[str]) -> int:
         """Encode new segments (as they stand after a space) and keep their ids.
 
-        Returns how many differ from the library's ids, which then hold."""
+        Returns how many differ from the library's ids, which only check them."""
         short = [s for s in segments if len(s) < LONG]
         merged = dict(zip(short, self._merge_all([SPACE + s for s in short]))) if short else {}
         wrong = 0
@@ -192,7 +192,7 @@ class PieceMerger:
             own = self._ids(self._merge_one(SPACE + segment) if symbols is None else symbols)
             wrong += own != truth
             # A line break needs no space before it: that space was only lent.
-            ids = truth[1:] if segment[:1] == "\n" else truth
+            ids = own[1:] if segment[:1] == "\n" else own
             self.known[segment] = tuple([self.shared[i] for i in ids])
         return wrong
 
@@ -220,8 +220,8 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id",
     """Encode whole texts and decode them again.
 
     Returns ``key``, ``ids`` (no begin or end ids), ``decoded`` and
-    ``n_corrected``: how many new segments of the text's slice of rows the library encoded
-    otherwise (0 unless the merging here is wrong; the library's ids are
+    ``n_corrected``: how many new segments of the text's slice of rows the library would
+    correct (0 unless the merging here is wrong; the ids merged here are
     returned in any case).  A null text counts as an empty one, which has no
     ids.  ``model_file`` must be readable on every executor.
     """

@@ -93,6 +93,20 @@ def test_long_and_short_segments_merge_alike():
     assert model._merge_all(words) == [model._merge_one(w) for w in words]
 
 
+def test_the_library_only_checks_the_merged_ids():
+    model = pieces.PieceMerger(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    segments = ["internationalisation", "\nnext", "ab" * 100]
+    right = model.library.encode(segments)
+
+    class Wrong:
+        def encode(self, texts, num_threads):
+            return [[0] for _ in texts]
+
+    model.library = Wrong()
+    assert model.learn(segments) == 3
+    assert [list(model.known[s]) for s in segments] == [right[0], right[1][1:], right[2]]
+
+
 def test_packing_holds_every_token_once(spark, small_dir, odd):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
