@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import (archive, hosts, language, neighbours, packing, pieces, quality,
-                            repeated_lines, similar_texts)
-from searchlens.session import work_dir
+from searchlens.llm import (archive, collocations, hosts, language, neighbours, packing, pieces,
+                            quality, repeated_lines, similar_texts, token_links, word_merges)
+from searchlens.session import materialize, work_dir
 from searchlens.sources.tables import read_table
 
 #: Quarter of the documents, by id, on which language identification is tested.
@@ -105,3 +105,29 @@ def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFram
     exactly or with up to two edits, and where that line stands."""
     found = repeated_lines.find_repeated_lines(read_table(spark, data_dir, "documents"))
     return found.withColumnRenamed("like_key", "like_doc_id")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def encode_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's ids in a vocabulary of lower-case words, and
+    of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = word_merges.encode_texts(docs, _tokenizer("word_bpe_49k.json"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document fit together, with a checksum
+    of their groups, and how usual the links between them are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = token_links.align_texts(docs, _tokenizer("byte_bpe_50k.json"),
+                                      _tokenizer("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_links.rate_links(materialize(
+        aligned.withColumn("groups_sha256", groups).drop("groups"), "aligned"))
