@@ -38,7 +38,7 @@ ship_by_value(__name__)
 #: Bits of a bitmap, as a power of two: 8 MB.
 BITS = 26
 #: Text that a task counts at once.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 2 << 20
 SCALE = 2_000_000
 #: Lower case, and one sign for what ends a piece of text.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
