@@ -73,7 +73,7 @@ def discover_words(spark: SparkSession, query_clicks: DataFrame, dictionary: Dat
     for rnd in count(1):  # until a round finds nothing new
         words = spark.read.parquet(dict_path)
         split_path = f"{folder}/split_{rnd}"
-        (runs.join(segment.segment_runs(runs.select("piece"), words, segment.longest_han_word(words)),
+        (runs.join(segment.segment_runs(runs.select("piece"), words),
                    "piece").select("clicks", "words").write.mode("overwrite").parquet(split_path))
         split = spark.read.parquet(split_path)
         tokens = (split.select("clicks", F.explode(F.array_distinct("words")).alias("token"))

@@ -22,7 +22,7 @@ def with_file_event_time(searches: DataFrame) -> DataFrame:
     fh = file_hour_start(F.col("file_name"))
     return (searches.select("*", fh.alias("file_hour"))
             .select("*", latest_time_at_or_before(
-                F.timestamp_add("HOUR", F.lit(1), F.col("file_hour")),
+                F.timestamp_add("SECOND", F.lit(3599), F.col("file_hour")),
                 F.col("time")).alias("event_time")))
 
 

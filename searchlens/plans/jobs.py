@@ -25,14 +25,15 @@ from searchlens.operators import counts, parse, segment
 from searchlens.session import materialize, work_dir
 
 
-def segment_once(queries: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+def segment_once(queries: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
+                 split: segment.RunSplitter = segment.segment_runs) -> DataFrame:
     """Terms of every distinct query, as a written table.
 
     The pieces of the queries are written too, as segmentation reads them
     several times.  A later join on ``query`` gets a plain scan on this side, so
     that adaptive execution can split a hot query."""
     pieces = materialize(segment.query_pieces(queries), "pieces")
-    return materialize(segment.segment_pieces(pieces, dictionary, stop_words), "terms")
+    return materialize(segment.segment_pieces(pieces, dictionary, stop_words, split), "terms")
 
 
 def write_count_views(spark: SparkSession, lines: DataFrame, dictionary: DataFrame,

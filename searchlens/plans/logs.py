@@ -134,6 +134,14 @@ def segment_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented(spark, data_dir, _uqc(spark, data_dir))
 
 
+def likeliest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of every distinct query, Han runs split into their likeliest words by
+    the dictionary's frequencies, so one long entry cannot break up the words around it."""
+    words = materialize(segment.weighted_lexicon(tables.lexicon(spark, data_dir)), "weighted_lexicon")
+    return segment_once(_uqc(spark, data_dir).select("query").distinct(), words,
+                        stops(spark, data_dir), segment.likeliest_runs)
+
+
 def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per term occurrence per search.  The searches (user and query
     only) are written once, since they feed both the distinct queries to

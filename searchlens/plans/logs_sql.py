@@ -154,10 +154,10 @@ _TIMED = _PARSED + r"""
   FROM searches
 ), timed AS (
   SELECT *, CASE WHEN file_hour IS NOT NULL AND secs IS NOT NULL THEN
-              CASE WHEN CAST(CAST(file_hour + INTERVAL 1 HOUR AS DATE) AS TIMESTAMP) + to_seconds(secs)
-                        <= file_hour + INTERVAL 1 HOUR
-                   THEN CAST(CAST(file_hour + INTERVAL 1 HOUR AS DATE) AS TIMESTAMP) + to_seconds(secs)
-                   ELSE CAST(CAST(file_hour + INTERVAL 1 HOUR AS DATE) AS TIMESTAMP) + to_seconds(secs)
+              CASE WHEN CAST(CAST(file_hour + INTERVAL 3599 SECOND AS DATE) AS TIMESTAMP) + to_seconds(secs)
+                        <= file_hour + INTERVAL 3599 SECOND
+                   THEN CAST(CAST(file_hour + INTERVAL 3599 SECOND AS DATE) AS TIMESTAMP) + to_seconds(secs)
+                   ELSE CAST(CAST(file_hour + INTERVAL 3599 SECOND AS DATE) AS TIMESTAMP) + to_seconds(secs)
                         - INTERVAL 1 DAY END END AS event_time
   FROM fh
 )

@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, path: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files, or a single one, read in place as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.isFile(place):  # a stream reads folders: take its own, but only this file
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
+    return reader.parquet(path)
+
+
 def click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines with the file each came from: ``file_name, line``."""
     return read_table(spark, data_dir, "click_lines").select("file_name", "line")

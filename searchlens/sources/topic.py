@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import strip_trailing_newlines
+from searchlens.sources.tables import stream_table
 
 RECORD_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
@@ -116,17 +117,10 @@ TOPIC_RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp ti
 
 
 def read_topic_files(spark: SparkSession, path: str, topic: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     starting_offsets: str = "earliest") -> DataFrame:
     """Replay topic records kept as Parquet as a stream, oldest files first.
 
     ``path`` is a folder of files or a single file; they are read in place."""
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if files.isFile(place):  # a stream reads folders: take its own, but only this file
-        reader = reader.option("pathGlobFilter", place.getName())
-        path = place.getParent().toString()
-    return (reader.parquet(path).where(F.col("topic") == topic)
-            .select(*RECORD_COLUMNS))
+    records = stream_table(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger)
+    return read_topic_dump(records, topic, starting_offsets)

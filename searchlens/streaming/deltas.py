@@ -7,7 +7,7 @@ because a new checkpoint restarts batch ids at 0):
     <root>/<output>/batch_id=<N>/           other per-batch outputs (quarantine, sketches)
     <root>/_commits/batch_id=<N>            marker: every output of batch N is written
     <root>/_snapshots/upto=<N>/view=<V>/    totals of all committed batches <= N
-    <root>/_snapshots/_done/upto=<N>        marker: snapshot N is complete
+    <root>/_snapshots/_done/upto=<N>        marker: snapshot N is complete (-1: before any batch)
 
 Every view is stored in the sorted-set layout ``zkey, member, cnt`` (keys
 as text, the second key empty for one-key views) and typed again on read.
@@ -117,6 +117,19 @@ class DeltaStore:
     def write_output(self, name: str, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
+    def has_base(self) -> bool:
+        return self._exists("_snapshots/_done/upto=-1")
+
+    def write_base(self, views: dict[str, DataFrame]) -> None:
+        """Counts from before the first batch, as the snapshot that all batches follow.
+
+        Once they are complete, they stay as they are; a new try replaces a broken one."""
+        if not self.has_base():
+            stored = reduce(lambda a, b: a.unionByName(b),
+                            [self.to_stored(v, df) for v, df in views.items()])
+            stored.write.mode("overwrite").partitionBy("view").parquet(f"{self.root}/_snapshots/upto=-1")
+            self.touch("_snapshots/_done/upto=-1")
+
     def commit(self, batch_id: int) -> None:
         self.touch(f"_commits/batch_id={batch_id}")
 
@@ -161,7 +174,7 @@ class DeltaStore:
         stored = self._stored_deltas(snap, upto)
         if stored is not None:
             parts.append(stored.drop("batch_id"))
-        if snap >= 0:
+        if self._exists(f"_snapshots/_done/upto={snap}"):
             parts.append(self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/_snapshots/upto={snap}")
                          .select(*STORED))
         if not parts:

@@ -20,7 +20,7 @@ proportional to the batch, not to the number of keys ever seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +59,14 @@ def _totals(store: DeltaStore, keys: list[str], upto: int | None = None) -> Data
 
 class LiveSink:
     def __init__(self, store: DeltaStore, keys: list[str], board_size: int | None,
-                 tie: str | None, compact_every: int | None = 360):
+                 tie: str | None, compact_every: int | None = 360,
+                 publish: Callable[[DataFrame], None] | None = None):
         self.store = store
         self.keys = keys
         self.board_size = board_size
         self.tie = tie
         self.compact_every = compact_every
+        self.publish = publish
 
     def compact(self, upto: int) -> None:
         if upto <= _snapshot_id(self.store):
@@ -82,30 +84,37 @@ class LiveSink:
         return spark.read.parquet(f"{self.store.root}/board/batch_id={earlier[-1]}")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        updates = updates.select(*self.keys, "cnt")
         if self.store.is_committed(batch_id):
-            return
-        spark = updates.sparkSession
-        updates = updates.select(*self.keys, F.col("cnt").cast("bigint")).persist()
-        try:
-            self.store.write_output("updates", batch_id, updates)
-            if self.board_size:
-                prev = self.previous_board(spark, batch_id)
-                cand = updates
-                if prev is not None:
-                    kept = prev.select(*self.keys, "cnt").join(updates, self.keys, "left_anti")
-                    cand = kept.unionByName(updates)
-                board = rank.top_k(cand, self.board_size, "cnt", self.tie)
-                self.store.write_output("board", batch_id, board.select(
-                    F.col("pos").cast("int"), *self.keys, "cnt"))
-            self.store.commit(batch_id)
-        finally:
-            updates.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            # All is written, but Spark stopped before its own commit.  It saves the
+            # counts in its state store only if the batch is read.
+            updates.write.format("noop").mode("overwrite").save()
+        else:
+            self._write(updates, batch_id)
+        if self.compact_every and batch_id - _snapshot_id(self.store) >= self.compact_every:
             self.compact(batch_id)
 
+    def _write(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        self.store.write_output("updates", batch_id, updates)
+        written = spark.read.schema(updates.schema).parquet(
+            f"{self.store.root}/updates/batch_id={batch_id}")
+        if self.publish:
+            self.publish(written)
+        if self.board_size:
+            prev = self.previous_board(spark, batch_id)
+            cand = written
+            if prev is not None:
+                kept = prev.select(*self.keys, "cnt").join(written, self.keys, "left_anti")
+                cand = kept.unionByName(written)
+            board = rank.top_k(cand, self.board_size, "cnt", self.tie)
+            self.store.write_output("board", batch_id, board.select(
+                F.col("pos").cast("int"), *self.keys, "cnt"))
+        self.store.commit(batch_id)
+
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state in RocksDB, which spills to
     disk, so the number of keys is not bound by executor memory."""
     before = spark.conf.get(STATE_STORE)
@@ -120,15 +129,22 @@ def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: s
                       board_size: int | None = None, tie: str | None = None,
                       trigger: dict | None = None,
                       compact_every: int | None = 360) -> StreamingQuery:
-    """Keep all-time counts per ``keys`` over a streaming DataFrame."""
-    spark = rows.sparkSession
-    store = DeltaStore(spark, root, {})
+    """Keep all-time counts per ``keys`` over a streaming DataFrame.
+
+    The folder ``root`` belongs to the checkpoint; with another one, this fails."""
     totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(LiveSink(store, keys, board_size, tie, compact_every))
+    sink = LiveSink(DeltaStore(rows.sparkSession, root, {}), keys, board_size, tie, compact_every)
+    return start_live_totals(totals, sink, checkpoint, trigger)
+
+
+def start_live_totals(totals: DataFrame, sink: LiveSink, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Write the totals of a streaming aggregation to ``sink`` as they change."""
+    sink.store.claim(checkpoint)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "10 seconds"})))
-    with _state_on_disk(spark):
+    with state_on_disk(totals.sparkSession):
         return writer.start()
 
 

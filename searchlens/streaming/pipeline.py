@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchlens.functions.text import unwrap_message
+from searchlens.functions.text import (json_integer_member, json_string_member,
+                                       strict_json_object, unwrap_message)
 from searchlens.operators import counts, parse, segment
 from searchlens.streaming.deltas import DeltaStore
+from searchlens.streaming.live import state_on_disk
 
 COUNT_VIEWS: dict[str, list[tuple[str, str]]] = {
     "query_counts": [("query", "string")],
@@ -50,6 +52,28 @@ def topic_lines(records: DataFrame) -> DataFrame:
                           unwrap_message(payload).alias("line"))
 
 
+def delivered_once(records: DataFrame) -> DataFrame:
+    """``topic_lines``, but each line of a log file only once, however often and
+    however late it was delivered again.
+
+    Envelopes with the same source file, byte position and message hold the same line.
+    Records that lack one of these all stay.  On a stream, Spark keeps a digest of every line
+    seen in its state store."""
+    payload = F.col("value").cast("string")
+    opened = records.select("partition", "offset", "timestamp", payload.alias("payload"),
+                            F.explode(F.array(strict_json_object(payload))).alias("envelope"))
+    lines = opened.select(
+        "partition", "offset", "timestamp", "payload",
+        json_string_member(F.col("envelope"), "message").alias("line"),
+        F.struct(json_string_member(F.col("envelope"), "source").alias("source"),
+                 json_integer_member(F.col("envelope"), "offset").alias("offset")).alias("place"))
+    known = F.col("line").isNotNull() & F.col("place.source").isNotNull() & F.col("place.offset").isNotNull()
+    once = F.when(known, F.to_json(F.struct("place", "line"))).otherwise(
+        F.to_json(F.struct("partition", "offset")))
+    return lines.withColumn("delivery", F.unhex(F.sha2(once, 256))).dropDuplicates(
+        ["delivery"]).drop("delivery", "place")
+
+
 class CountBatches:
     """The ``foreachBatch`` body of the counting job.
 
@@ -62,7 +86,7 @@ class CountBatches:
     """
 
     def __init__(self, spark: SparkSession, store: DeltaStore, dictionary_path: str,
-                 stops_path: str, max_len: int, carry: tuple[str, ...],
+                 stops_path: str, carry: tuple[str, ...],
                  extra_views: dict[str, ViewFn] | None = None,
                  extra_outputs: dict[str, ViewFn] | None = None,
                  on_written: Callable[[int], None] | None = None,
@@ -72,60 +96,61 @@ class CountBatches:
         self.store = store
         self.dictionary_path = dictionary_path
         self.stops_path = stops_path
-        self.max_len = max_len
         self.carry = carry
         self.extra_views = extra_views or {}
         self.extra_outputs = extra_outputs or {}
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.store.is_committed(batch_id) and not batch.isEmpty():
-            self._count(batch, batch_id)
-        # Also after an empty or replayed batch, so that none is waited for.
-        if self.compact_every and batch_id - self.store.snapshot_id() >= self.compact_every:
-            self.store.compact(batch_id)
-
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse.parse_lines(batch).persist()
         try:
-            self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
-            searches = parse.searches(parse.valid_records(parsed))
-            uqc = counts.user_query_counts(searches).persist()
-            spark = batch.sparkSession
-            terms = segment.segment_queries(
-                uqc.select("query").distinct(), spark.read.parquet(self.dictionary_path),
-                spark.read.parquet(self.stops_path), max_len=self.max_len).persist()
-            views = {
-                "user_query_counts": uqc,
-                "query_counts": counts.query_counts_from_user_counts(uqc),
-                "term_user_counts": counts.term_user_counts(uqc, terms),
-            }
-            occurrences = None
-            if self.extra_views or self.extra_outputs:
-                occurrences = (uqc.join(terms, "query")
-                               .select("user_id", "cnt", F.explode("terms").alias("term")))
-            for name, fn in self.extra_views.items():
-                views[name] = fn(searches, occurrences)
-            self.store.write_views(batch_id, views)
-            for name, fn in self.extra_outputs.items():
-                self.store.write_output(name, batch_id, fn(searches, occurrences))
-            terms.unpersist()
-            uqc.unpersist()
-            if self.on_written is not None:
-                self.on_written(batch_id)
-            self.store.commit(batch_id)
+            # Counting reads the batch to its end, also one that is replayed: if Spark
+            # keeps state for an earlier step, it is saved only then.
+            if parsed.count() and not self.store.is_committed(batch_id):
+                self._count(parsed, batch_id)
         finally:
             parsed.unpersist()
+        # Also after an empty or replayed batch, so that none is waited for.
+        if self.compact_every and batch_id - self.store.snapshot_id() >= self.compact_every:
+            self.store.compact(batch_id)
 
-
-def prepare_dictionary(spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame,
-                       folder: str) -> tuple[str, str, int]:
-    """Clean the dictionary and stop words once, write them next to the
-    store, and find the longest Han word; batches read the written tables."""
+    def _count(self, parsed: DataFrame, batch_id: int) -> None:
+        self.store.write_output("quarantine", batch_id, parse.rejected(parsed, self.carry))
+        searches = parse.searches(parse.valid_records(parsed))
+        uqc = counts.user_query_counts(searches).persist()
+        spark = parsed.sparkSession
+        terms = segment.segment_queries(
+            uqc.select("query").distinct(), spark.read.parquet(self.dictionary_path),
+            spark.read.parquet(self.stops_path)).persist()
+        views = {
+            "user_query_counts": uqc,
+            "query_counts": counts.query_counts_from_user_counts(uqc),
+            "term_user_counts": counts.term_user_counts(uqc, terms),
+        }
+        occurrences = None
+        if self.extra_views or self.extra_outputs:
+            occurrences = (uqc.join(terms, "query")
+                           .select("user_id", "cnt", F.explode("terms").alias("term")))
+        for name, fn in self.extra_views.items():
+            views[name] = fn(searches, occurrences)
+        self.store.write_views(batch_id, views)
+        for name, fn in self.extra_outputs.items():
+            self.store.write_output(name, batch_id, fn(searches, occurrences))
+        terms.unpersist()
+        uqc.unpersist()
+        if self.on_written is not None:
+            self.on_written(batch_id)
+        self.store.commit(batch_id)
+
+
+def prepare_dictionary(lexicon: DataFrame, stop_words: DataFrame,
+                       folder: str) -> tuple[str, str]:
+    """Clean the dictionary and stop words once and write them next to the
+    store; batches read the written tables."""
     dict_path, stops_path = f"{folder}/_dictionary", f"{folder}/_stop_words"
     segment.clean_lexicon(lexicon).select("word").write.mode("overwrite").parquet(dict_path)
     segment.clean_stop_words(stop_words).write.mode("overwrite").parquet(stops_path)
-    return dict_path, stops_path, segment.longest_han_word(spark.read.parquet(dict_path))
+    return dict_path, stops_path
 
 
 def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
@@ -142,15 +167,16 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
     its batch ids would be taken for batches that are already counted."""
     spark = lines.sparkSession
     store.claim(checkpoint)
-    dict_path, stops_path, max_len = prepare_dictionary(spark, lexicon, stop_words, store.root)
-    body = CountBatches(spark, store, dict_path, stops_path, max_len, carry,
+    dict_path, stops_path = prepare_dictionary(lexicon, stop_words, store.root)
+    body = CountBatches(spark, store, dict_path, stops_path, carry,
                         extra_views, extra_outputs, on_written, compact_every)
     writer = (lines.writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def count_store(spark: SparkSession, root: str,

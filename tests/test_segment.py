@@ -90,7 +90,7 @@ def test_clean_lexicon_and_stop_words(spark):
 def test_no_python_in_segmentation_plan(spark):
     qdf = spark.createDataFrame([("北京天气",)], "query string")
     wdf = spark.createDataFrame([(w,) for w in WORDS], "word string")
-    plan = segment.segment_queries(qdf, wdf, wdf.limit(0), max_len=7)
+    plan = segment.segment_queries(qdf, wdf, wdf.limit(0))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert plan.where(F.size("terms") == 2).count() == 1
