@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import counts, parse, rank, segment
-from searchlens.operators import timeline
+from searchlens.functions.text import folder_date
+from searchlens.operators import counts, navigation, parse, rank, segment, timeline
 from searchlens.plans.jobs import count_views_job, segment_once
 from searchlens.session import materialize
 from searchlens.sources import tables
@@ -215,14 +215,16 @@ def user_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", F.col("pos").cast("int"), "term", "cnt")
 
 
-def daily_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 101 queries of each day, the day named by the file's folder."""
-    from searchlens.functions.text import folder_date
-
+def daily_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per query and day, the day named by the file's folder."""
     s = folder_searches(spark, data_dir).select(folder_date(F.col("file_name")).alias("day"),
                                                 "query")
-    per_day = s.groupBy("day", "query").agg(F.count(F.lit(1)).alias("cnt"))
-    return rank.top_k_per_key(per_day, "day", HOT_DEPTH, "cnt", "query").select(
+    return s.groupBy("day", "query").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def daily_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 101 queries of each day."""
+    return rank.top_k_per_key(daily_query_counts(spark, data_dir), "day", HOT_DEPTH, "cnt", "query").select(
         "day", F.col("pos").cast("int"), "query", "cnt")
 
 
@@ -238,6 +240,25 @@ def query_rank_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
                            (F.col("clicks") / total).alias("share"))
 
 
+def rising_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is newly hot: each day's 101 queries whose clicks grew most since the day before."""
+    daily = materialize(daily_query_counts(spark, data_dir).where("day IS NOT NULL"), "daily_counts")
+    return navigation.rising_queries(daily, HOT_DEPTH).select(
+        "day", F.col("pos").cast("int"), "query", "cnt", "before", "rise")
+
+
+def next_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up searches: the 11 queries that most users searched right after each query."""
+    timed = timeline.with_file_event_time(folder_searches(spark, data_dir))
+    return navigation.next_queries(timed, PERSONA_DEPTH).select(
+        "query", F.col("pos").cast("int"), "next_query", "users")
+
+
+def site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web sites the searches lead to."""
+    return navigation.site_traffic(folder_searches(spark, data_dir))
+
+
 # --- dictionary health ------------------------------------------------------
 
 def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

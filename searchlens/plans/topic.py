@@ -21,7 +21,7 @@ from searchlens.functions.text import (
 )
 from searchlens.operators import parse
 from searchlens.plans import logs
-from searchlens.session import work_dir
+from searchlens.session import materialize, work_dir
 from searchlens.sources import tables, topic
 
 TOPIC = "clicklog"
@@ -83,29 +83,54 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def delivery_reconciliation(spark: SparkSession, data_dir: str,
-                            since: dt.date = SHIPPING_START) -> DataFrame:
-    """(source, message) pairs written and delivered a different number of
-    times.  Both sides are tagged and summed in one aggregation -- no join."""
-    files = logs.folder_lines(spark, data_dir).where(folder_date(F.col("file_name")) >= F.lit(since))
+def delivery_counts(files: DataFrame, records: DataFrame) -> DataFrame:
+    """How often each (source, message) pair is ``in_files`` and ``in_topic``.
+
+    Both sides are tagged and summed in one aggregation -- no join."""
     file_side = files.select(F.col("file_name").alias("source"),
                              strip_trailing_newlines(F.col("line")).alias("message"),
                              F.lit(1).alias("f"), F.lit(0).alias("t"))
-    topic_side = _envelope_members(read_topic(spark, data_dir),
+    topic_side = _envelope_members(records,
                                    {"source": (json_string_member, "source"),
                                     "message": (json_string_member, "message")}).select(
         "source", "message", F.lit(0).alias("f"), F.lit(1).alias("t"),
     ).where(F.col("source").isNotNull() & F.col("message").isNotNull())
-    sums = file_side.unionByName(topic_side).groupBy("source", "message").agg(
+    return file_side.unionByName(topic_side).groupBy("source", "message").agg(
         F.sum("f").cast("bigint").alias("in_files"), F.sum("t").cast("bigint").alias("in_topic"))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str,
+                            since: dt.date = SHIPPING_START) -> DataFrame:
+    """(source, message) pairs written and delivered a different number of times."""
+    files = logs.folder_lines(spark, data_dir).where(folder_date(F.col("file_name")) >= F.lit(since))
+    sums = delivery_counts(files, read_topic(spark, data_dir))
     return sums.where(F.col("in_files") != F.col("in_topic"))
 
 
-def log_shipping_envelopes(spark: SparkSession, data_dir: str,
-                           servers: str | None = None) -> DataFrame:
+def log_shipping_envelopes(spark: SparkSession, data_dir: str, servers: str | None = None,
+                           name: str = TOPIC) -> DataFrame:
     """Every .log line wrapped in a JSON envelope naming its source file.  Given
-    Kafka ``servers``, also publishes each as a record of the click-log topic."""
+    Kafka ``servers``, also publishes each as a record of the topic ``name``."""
     envelopes = topic.to_envelopes(logs.folder_lines(spark, data_dir))
     if servers:
-        topic.write_topic(envelopes, servers, TOPIC)
+        topic.write_topic(envelopes, servers, name)
+    return envelopes
+
+
+def resume_log_shipping(spark: SparkSession, data_dir: str, servers: str | None = None,
+                        name: str = TOPIC) -> DataFrame:
+    """Publish every line of the log folder that the topic does not hold yet.
+
+    It does not matter where earlier shipping stopped or lost lines: a line is published as many
+    times as the files have it more often than the topic, so a second run publishes
+    nothing.  What is missing is written as a table first and then sent, if Kafka ``servers`` are given.
+    Returns ``source, message, value``, one row for each record published."""
+    held = (topic.read_topic(spark, servers, name, streaming=False) if servers
+            else read_topic(spark, data_dir, name))
+    missing = delivery_counts(logs.folder_lines(spark, data_dir), held).where("in_files > in_topic")
+    again = missing.select(F.col("source").alias("file_name"), F.col("message").alias("line"),
+                           F.explode(F.sequence(F.lit(1), F.col("in_files") - F.col("in_topic"))))
+    envelopes = materialize(topic.to_envelopes(again), "shipped")
+    if servers:
+        topic.write_topic(envelopes, servers, name)
     return envelopes
