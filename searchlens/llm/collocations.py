@@ -44,26 +44,26 @@ SCALE = 2_000_000
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 
 
-class PhraseSet:
-    """A bitmap that tells which phrases of a language may be in a set."""
-
-    def __init__(self, phrases: DataFrame):
-        bit = F.shiftright(F.crc32(F.concat("lang", F.lit(" "), "phrase")), 32 - BITS) + 1
-        self.bits = np.zeros(1 << BITS - 3, np.uint8)
-        for block, held in phrases.groupBy(F.bitmap_bucket_number(bit)).agg(
-                F.bitmap_construct_agg(F.bitmap_bit_position(bit))).toLocalIterator():
-            start = (block - 1) * len(held)
-            self.bits[start:start + len(held)] = np.frombuffer(held, np.uint8)
-
-    def may_hold(self, lang: str, phrases: list[bytes]) -> np.ndarray:
-        seed = zlib.crc32(lang.encode() + b" ")
-        place = np.fromiter(map(zlib.crc32, phrases, repeat(seed)), np.int64, len(phrases))
-        place >>= 32 - BITS
-        return self.bits[place >> 3] >> (place & 7) & 1 > 0
-
-
-def phrases_of(lang: str, text: bytes, size: int, known: PhraseSet | None,
-               growing: PhraseSet | None) -> tuple[list[bytes], list[int]]:
+def bitmap(phrases: DataFrame) -> np.ndarray:
+    """Tells which phrases of a language may be in a table: ``lang, phrase``."""
+    bit = F.shiftright(F.crc32(F.concat("lang", F.lit(" "), "phrase")), 32 - BITS) + 1
+    bits = np.zeros(1 << BITS - 3, np.uint8)
+    for block, held in phrases.groupBy(F.bitmap_bucket_number(bit)).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(bit))).toLocalIterator():
+        start = (block - 1) * len(held)
+        bits[start:start + len(held)] = np.frombuffer(held, np.uint8)
+    return bits
+
+
+def may_hold(bits: np.ndarray, lang: str, phrases: list[bytes]) -> np.ndarray:
+    seed = zlib.crc32(lang.encode() + b" ")
+    place = np.fromiter(map(zlib.crc32, phrases, repeat(seed)), np.int64, len(phrases))
+    place >>= 32 - BITS
+    return bits[place >> 3] >> (place & 7) & 1 > 0
+
+
+def phrases_of(lang: str, text: bytes, size: int, known: np.ndarray | None,
+               growing: np.ndarray | None) -> tuple[list[bytes], list[int]]:
     """Phrases of ``size`` words in a language's text, and how often they occur.
 
     For single words, all of them, and their total under an empty name.  Longer phrases
@@ -77,7 +77,7 @@ def phrases_of(lang: str, text: bytes, size: int, known: PhraseSet | None,
         return list(counts), list(counts.values())
     names = [b".", *set(words).difference([b"."])]
     numbers = dict(zip(names, range(len(names))))
-    held = known.may_hold(lang, names)
+    held = may_hold(known, lang, names)
     held[0] = False
     at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     at = np.where(held[at], at, 0)  # the phrase that starts at each place; 0 is none
@@ -85,7 +85,7 @@ def phrases_of(lang: str, text: bytes, size: int, known: PhraseSet | None,
     for length in range(2, size + 1):
         fits = (at[:-1] > 0) & (at[1:] > 0)
         if length == size > 2:
-            grows = growing.may_hold(lang, names)
+            grows = may_hold(growing, lang, names)
             fits &= grows[at[:-1]] | grows[at[1:]]
         places = np.flatnonzero(fits)
         pairs, which, counts = np.unique(at[places] * len(names) + at[places + 1],
@@ -95,15 +95,15 @@ def phrases_of(lang: str, text: bytes, size: int, known: PhraseSet | None,
         names = [names[i] + b" " + word for i, word in zip(left, last)]
         if length == size:
             return names, counts.tolist()
-        held = known.may_hold(lang, names) if length == 2 else np.ones(len(names), bool)
+        held = may_hold(known, lang, names) if length == 2 else np.ones(len(names), bool)
         names, last = [b".", *names], [b".", *last]
         at = np.zeros(len(at) - 1, np.int64)
         at[places] = np.where(held[which], which + 1, 0)
     return [], []
 
 
-def count_phrases(texts: DataFrame, size: int, least: int, known: PhraseSet | None = None,
-                  growing: PhraseSet | None = None) -> DataFrame:
+def count_phrases(texts: DataFrame, size: int, least: int, known: np.ndarray | None = None,
+                  growing: np.ndarray | None = None) -> DataFrame:
     """A written table of phrases that occur ``least`` times: ``lang, phrase, count``."""
     sets = texts.sparkSession.sparkContext.broadcast((known, growing))
 
@@ -159,7 +159,7 @@ def score(phrases: DataFrame, counts: DataFrame) -> DataFrame:
         F.expr(f"(a * {SCALE}BD) div (opening + a)").alias("bound")), "scores")
 
 
-def _grow(texts: DataFrame, counts: DataFrame, pairs: DataFrame, known: PhraseSet,
+def _grow(texts: DataFrame, counts: DataFrame, pairs: DataFrame, known: np.ndarray,
           floors: DataFrame, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
     """All phrases that score at least their language's ``floor``, and the counts
     of all longer phrases around them."""
@@ -168,7 +168,7 @@ def _grow(texts: DataFrame, counts: DataFrame, pairs: DataFrame, known: PhraseSe
 
     found, longer, rated = [pairs], [], pairs
     for size in range(3, most_words + 1):
-        grown = count_phrases(texts, size, least, known, PhraseSet(promising(rated)))
+        grown = count_phrases(texts, size, least, known, bitmap(promising(rated)))
         if size > 3:
             # Their endings may have grown from nothing promising: count these, too.
             endings = grown.select("lang", _without("phrase", last=False).alias("phrase"))
@@ -176,7 +176,7 @@ def _grow(texts: DataFrame, counts: DataFrame, pairs: DataFrame, known: PhraseSe
             for length in range(3, size):
                 if missing.limit(1).count():
                     part = missing.select("lang", _words("phrase", 1, length - 1).alias("phrase"))
-                    more = count_phrases(texts, length, least, known, PhraseSet(part))
+                    more = count_phrases(texts, length, least, known, bitmap(part))
                     counts = materialize(counts.unionByName(more).distinct(), "counts")
         rated = score(grown, counts)
         counts = materialize(counts.unionByName(grown), "counts")
@@ -204,9 +204,9 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, most_words:
     words = count_phrases(texts, 1, least)
     totals = words.where("phrase = ''").select("lang", F.col("count").alias("n"))
     words = words.where("phrase <> ''")
-    counted = count_phrases(texts, 2, least, PhraseSet(words))
+    counted = count_phrases(texts, 2, least, bitmap(words))
     counts = materialize(words.unionByName(counted), "counts")
-    pairs, known = score(counted, counts), PhraseSet(counts)
+    pairs, known = score(counted, counts), bitmap(counts)
     by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     depth, settled, open_langs = 2 * top, [], totals.select("lang")
     while True:

@@ -10,6 +10,7 @@ personalised PageRank.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,12 +82,13 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
         F.sum("weight").alias("weight"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, least_rounds: int = ROUNDS) -> DataFrame:
     """Personalised PageRank of trust and, against the links, of distrust.
 
     ``links``: ``src``, ``dst``, ``weight``; ``seeds``: ``host``, ``trust``,
     ``distrust``, where the walks start.  Returns ``host``, ``trust``,
-    ``distrust``.  What reaches a host without further links ends there."""
+    ``distrust``.  What reaches a host without further links ends there.  The walk
+    takes ``least_rounds`` steps, and more as long as it still reaches new hosts."""
     ways = links.select(F.lit("trust").alias("kind"), "src", "dst", "weight").union(
         links.select(F.lit("distrust"), F.col("dst"), F.col("src"), "weight"))
     out = ways.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
@@ -96,13 +98,16 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
         .where("score > 0"), "seeds")
     again = start.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
-    rank = start
-    for _ in range(rounds):
+    rank, reached, before = start, start.count(), 0
+    for step in count():
+        if step >= least_rounds and reached == before:
+            break
         moved = ways.join(rank.select("kind", F.col("host").alias("src"), "score"),
                           ["kind", "src"]).select(
             "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         rank = materialize(moved.union(again).groupBy("kind", "host").agg(
             F.sum("score").alias("score")), "rank")
+        reached, before = rank.count(), reached
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))),
                                  F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))

@@ -48,6 +48,10 @@ ADDRESS_RULES = [
 ]
 
 
+#: The vocabulary's special token, which its file of ranks leaves out.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
+
 def _tokenizer(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,7 +71,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of 1024 tokens,
     with a checksum of each piece's ids."""
     docs = read_table(spark, data_dir, "documents")
-    packed = packing.pack(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+    packed = packing.pack(docs, _tokenizer("byte_bpe_50k.tiktoken"), special=END_OF_TEXT)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

@@ -194,11 +194,13 @@ def identify(docs: DataFrame, model: LanguageCodes, text: str = "text",
         return docs.withColumn(into, F.struct(
             F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"),
             F.lit(True).alias("ambiguous")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain lists and arrays: workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.languages, model.codes, model.weights, model.trust))
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        codes = shared.value
+        codes = LanguageCodes(*shared.value)
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         lang, score, close = [], [], []
         for part in slices(batch, "text"):

@@ -14,10 +14,10 @@ last window opens the next block.
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from searchlens.llm.arrow_text import slices
+from searchlens.llm.kept import kept
 from searchlens.session import ship_by_value
 
 ship_by_value(__name__)
@@ -41,8 +42,11 @@ PIECES = ("key {key}, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-@lru_cache(maxsize=2)
-def encoder(rank_file: str):
+#: Longer runs of white space are too much for the pattern above in one go.
+LONG_SPACE = re.compile(r"\s{100000,}")
+
+
+def load_encoder(rank_file: str):
     """The tokenizer of a file of ranks, and which ids end a sentence."""
     import tiktoken
 
@@ -55,6 +59,23 @@ def encoder(rank_file: str):
                              special_tokens={}), ends
 
 
+def encode(tokenizer, text: str, special: dict[str, int]) -> list[int]:
+    """The ids of a text, in which the names in ``special`` stand for one id each."""
+    ids, start = [], 0
+    if any(name in text for name in special):
+        for part in re.split(f"({'|'.join(map(re.escape, special))})", text):
+            ids += [special[part]] if part in special else encode(tokenizer, part, {})
+        return ids
+    if len(text) > 100_000:
+        # Such a run is one word, but for the last character if another word follows.
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += tokenizer.encode_ordinary(text[start:run.start()])
+            ids += tokenizer._encode_single_piece(text[run.start():end])
+            start = end
+    return ids + tokenizer.encode_ordinary(text[start:])
+
+
 def best_cuts(places: np.ndarray, penalty: np.ndarray, size: int, closed: bool) -> list[int]:
     """Indexes of the places to cut at, cheapest in all.
 
@@ -147,11 +168,13 @@ class Packer:
 
 
 def pack(docs: DataFrame, rank_file: str, size: int = 1024, separator: int = 0,
-         key: str = "doc_id", text: str = "text") -> DataFrame:
+         key: str = "doc_id", text: str = "text",
+         special: dict[str, int] | None = None) -> DataFrame:
     """Pack whole documents, in the order of each partition's rows.
 
-    A document is the tokens of its text (special tokens' names are ordinary
-    text) followed by ``separator``; a null text counts as an empty one.
+    A document is the tokens of its text followed by ``separator``; a null text
+    counts as an empty one.  ``special`` gives the ids of special tokens' names; other
+    names are ordinary text.
     Returns one row per piece of a document: ``key``, ``start`` and
     ``length`` in the document's tokens, ``ids`` (32-bit little-endian),
     ``doc_tokens`` (the document's length), ``sequence_id`` and the ``offset``
@@ -160,8 +183,11 @@ def pack(docs: DataFrame, rank_file: str, size: int = 1024, separator: int = 0,
     ``rank_file`` must be readable on every executor.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ends = encoder(rank_file)
+    names = special or {}
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, ends = kept(load_encoder, rank_file)
+        ends = np.append(ends, np.zeros(max([*names.values(), 0]) + 1, bool))
         packer = Packer(size, ends, TaskContext.get().partitionId() << 36)
 
         def rows(pieces: list[tuple]) -> pa.RecordBatch:
@@ -176,7 +202,7 @@ def pack(docs: DataFrame, rank_file: str, size: int = 1024, separator: int = 0,
             for part in slices(batch, "text"):
                 pieces = []
                 for name, body in zip(*[c.to_pylist() for c in part.columns]):
-                    ids = tokenizer.encode_ordinary(body or "")
+                    ids = encode(tokenizer, body or "", names)
                     ids.append(separator)
                     pieces += packer.add(name, np.array(ids, "<u4"))
                 if pieces:
@@ -186,4 +212,4 @@ def pack(docs: DataFrame, rank_file: str, size: int = 1024, separator: int = 0,
 
     chosen = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     schema = PIECES.format(key=chosen.schema["key"].dataType.simpleString())
-    return chosen.mapInArrow(encode, schema).withColumnRenamed("key", key)
+    return chosen.mapInArrow(pack_rows, schema).withColumnRenamed("key", key)

@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from searchlens.llm.arrow_text import slices
+from searchlens.llm.kept import kept
 from searchlens.session import ship_by_value
 
 ship_by_value(__name__)
@@ -210,9 +210,8 @@ class PieceMerger:
         return [s if s[0] == "\n" else s[1:].replace(" ", SPACE) for s in found]
 
 
-@lru_cache(maxsize=2)
 def merger(model_file: str) -> PieceMerger:
-    return PieceMerger(model_file)
+    return kept(PieceMerger, model_file)
 
 
 def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id",

@@ -22,13 +22,13 @@ LEAST_LINE = 20
 _PASSAGES = r"""
 transform(array(split(coalesce({text}, ''), '\r?\n')), lines ->
   transform(array(transform(lines, l ->
-      length(replace(regexp_extract(l, '^(?:[ \\t]{{0,3}}>)*', 0), ' ', '')))), levels ->
+      length(replace(regexp_extract(l, '^(?:[ \\t]{{0,3}}>)*+', 0), ' ', '')))), levels ->
     transform(array(filter(sequence(0, size(lines)), i ->
         i = 0 or i = size(lines) or levels[i] <> levels[i - 1])), cuts ->
       transform(slice(cuts, 1, size(cuts) - 1), (start, p) -> struct(
         levels[start] as level,
         transform(slice(lines, start + 1, cuts[p + 1] - start), l ->
-          regexp_replace(l, '^(?:[ \\t]{{0,3}}>)+[ \\t]?', '')) as lines)))[0])[0])[0]
+          regexp_replace(l, '^(?:[ \\t]{{0,3}}>)++[ \\t]?', '')) as lines)))[0])[0])[0]
 """
 
 

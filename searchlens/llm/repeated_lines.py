@@ -69,8 +69,8 @@ def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) ->
     first = materialize(rows.where("own").groupBy("k").agg(F.min_by(
         F.struct("h", "place", "line", "letters"), "place").alias("first")), "first")
     rows = materialize(rows.join(first, "k").select(
-        "*", _similar(*map(F.col, ("line", "letters", "first.line", "first.letters")))
-        .alias("settled")), "rows")
+        "*", ((F.col("h") == F.col("first.h")) | _similar(*map(F.col, (
+            "line", "letters", "first.line", "first.letters")))).alias("settled")), "rows")
     led = rows.where("settled AND h <> first.h").select(
         "h", "place", F.col("first.h").alias("h2"), F.col("first.place").alias("place2"))
     one = rows.where("own").select("k", "h", "place", "line", "letters", "settled")
@@ -90,17 +90,21 @@ def _edited_lines(distinct: DataFrame, lines: DataFrame, keys: int, own: int) ->
         F.min("like").alias("like"))
 
 
-def _short_repeats(lines: DataFrame) -> DataFrame:
+def _short_repeats(lines: DataFrame, least_docs: int) -> DataFrame:
     """Short lines that many documents hold: ``h`` and the ``first`` place."""
     return lines.where(F.col("chars") < LEAST_CHARS).groupBy("h", "key").agg(
         F.min("place").alias("place")).groupBy("h").agg(
         F.min("place").alias("first"), F.count("*").alias("docs")).where(
-        F.col("docs") >= LEAST_DOCS).select("h", "first")
+        F.col("docs") >= least_docs).select("h", "first")
 
 
-def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                        least_docs: int = LEAST_DOCS) -> DataFrame:
     """Every line that repeats an earlier one.
 
+    Lines under ``LEAST_CHARS`` characters count from ``least_docs`` documents on; with 1, every
+    exact repeat is found, however short.
+
     Returns ``key`` and ``line`` (from 0) of the repeat, and ``like_key`` and ``like_line``
     of the earlier line.  A line that repeats one which itself goes, goes too.
     Keys are integers; rows without key, and null texts, take no part.  Rows
@@ -121,7 +125,7 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     marked = materialize(
         distinct.select("h", F.col("place").alias("first"), "last").join(edited, "h", "left")
         .where("last > first OR like IS NOT NULL").select("h", "first", "like")
-        .unionByName(_short_repeats(all_lines), allowMissingColumns=True), "marked")
+        .unionByName(_short_repeats(all_lines, least_docs), allowMissingColumns=True), "marked")
     found = all_lines.select("h", "place").join(broadcast_if_small(marked), "h").where(
         "place > first OR like IS NOT NULL").select("place", F.coalesce("like", "first").alias("like"))
     line = lambda place: F.pmod(place, F.lit(1 << 32)).cast("int")

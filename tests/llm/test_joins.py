@@ -132,6 +132,27 @@ def test_short_lines_of_many_documents_repeat(spark):
     assert found == {(1, 1, 0, 0), (2, 2, 0, 0), (2, 3, 0, 0)}
 
 
+def test_short_lines_repeat_exactly_on_request(spark):
+    docs = spark.createDataFrame([(0, "ab\nx"), (1, "ab\nab\ny"), (2, "z")], "doc_id long, text string")
+    assert not repeated_lines.find_repeated_lines(docs).collect()
+    found = {tuple(r) for r in repeated_lines.find_repeated_lines(docs, least_docs=1).collect()}
+    assert found == {(1, 0, 0, 0), (1, 1, 0, 0)}
+
+
+def test_a_very_long_line_is_no_obstacle(spark):
+    docs = spark.createDataFrame([(i, "a line that stands in all of them\n" + str(i) * 30) for i in range(9)]
+                                 + [(9, "a" * 2_000_000)], "doc_id long, text string")
+    found = {(r["doc_id"], r["line"]) for r in repeated_lines.find_repeated_lines(docs).collect()}
+    assert found == {(i, 0) for i in range(1, 9)}
+
+
+def test_any_number_of_quote_marks(spark):
+    table = spark.createDataFrame([("c", 1, "A line that is quoted."), (
+        "c", 2, ">" * 200_000 + "\n> A line that is quoted.\nYes")], "conv_id string, turn long, text string")
+    assert [(r["reply_to"], r["text"]) for r in quotations.reply_order(table).collect()] == [
+        (None, "A line that is quoted."), (1, "Yes")]
+
+
 def test_quotations_lead_to_their_messages(spark):
     messages = [  # invented mails
         ("c", 1, "Shall we meet on Monday morning?\nI have a room."),
@@ -213,6 +234,15 @@ def test_address_rules(spark, url, host, path, rule, verdict):
     assert (got["host"], got["path"], got["rule"], got["verdict"]) == (host, path, rule, verdict)
 
 
+def test_distrust_reaches_hosts_far_from_any_seed(spark):
+    """A made-up chain of hosts, each linking to the one before; the first is blocked."""
+    pages = [(0, "http://bad.net/", "")] + [
+        (i, f"http://h{i}.com/", f'<a href="http://{"bad.net" if i == 1 else f"h{i - 1}.com"}/">')
+        for i in range(1, 16)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["verdict"] for r in hosts.judge_pages(table, RULES).collect()} == {"block"}
+
+
 def test_distrust_runs_against_links(spark):
     pages = [(1, "http://bad.net/", ""), (2, "http://farm.com/", '<a href="http://bad.net/x">'),
              (3, "http://good.org/", "<a href='//shop.com/'>"), (4, "http://shop.com/", None)]

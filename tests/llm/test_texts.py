@@ -130,6 +130,22 @@ def test_packing_holds_every_token_once(spark, small_dir, odd):
     assert max(sequences.values()) <= 1024 and padding < 0.02 * sum(sequences.values())
 
 
+def test_packed_ids_are_those_of_the_library_as_it_comes(spark):
+    """Special tokens' names, and more white space than a pattern can take at once."""
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b<|endoftext|>", "a" + " " * 1_000_000 + "b", "a" + "\n" * 200_000, "<|endoftext|"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                          special={"<|endoftext|>": 50256}).collect()
+    for i, text in enumerate(texts):
+        pieces_ = sorted((r["start"], r["ids"]) for r in packed if r["doc_id"] == i)
+        assert np.frombuffer(b"".join(ids for _, ids in pieces_), "<u4").tolist() == [
+            *tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(1)
     for _ in range(50):
