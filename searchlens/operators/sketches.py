@@ -21,9 +21,9 @@ from searchlens.operators import rank
 HLL_LG_K = 14
 # Precision for a single global estimate: about 0.4% relative standard error.
 HLL_LG_K_GLOBAL = 16
-# Frequent-items sketches, and items that each tracks.
+# Frequent-items sketches, and items that each tracks: 262,144 in all.
 TOP_K_BUCKETS = 64
-TOP_K_TRACKED = 262144
+TOP_K_TRACKED = 4096
 # Rank accuracy of percentile_approx: error about 1/10000 of n.
 QUANTILE_ACCURACY = 10000
 

@@ -17,11 +17,20 @@ from searchlens.session import work_dir
 from searchlens.sources import archives, tables
 
 
-def scan_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_log_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``path, member, line`` for every line of every .log member of every
-    readable .zip archive."""
-    return archives.archive_lines(
-        archives.unpack_archives(tables.log_archives(spark, data_dir)))
+    readable .zip archive.  The others are listed in ``<folder>/unreadable_archives``."""
+    return archives.archive_lines(unpack_once(spark, data_dir, folder or work_dir(spark, "archives")))
+
+
+def unpack_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Unpack all archives into ``folder``, and list there those that cannot be read."""
+    archives.unpack_archives(tables.log_archives(spark, data_dir)).write.mode("overwrite").parquet(
+        f"{folder}/unpacked")
+    unpacked = spark.read.parquet(f"{folder}/unpacked")
+    (archives.archive_inventory(unpacked).where(~F.col("readable")).select("path", "error")
+     .write.mode("overwrite").parquet(f"{folder}/unreadable_archives"))
+    return unpacked
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +46,7 @@ def archive_backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the unreadable-archive list and the rejected-line quarantine next
     to the views, and returns the views as ``view, zkey, member, cnt``.
     """
-    folder = work_dir(spark, "archive_backfill")
-    unpacked_path = f"{folder}/unpacked"
-    archives.unpack_archives(tables.log_archives(spark, data_dir)).write.parquet(unpacked_path)
-    all_rows = spark.read.parquet(unpacked_path)
-    (archives.archive_inventory(all_rows).where(~F.col("readable"))
-     .select("path", "error").write.parquet(f"{folder}/unreadable_archives"))
-    lines = archives.archive_lines(all_rows)
+    lines = archives.archive_lines(unpack_once(spark, data_dir, work_dir(spark, "archive_backfill")))
     return count_views_job(spark, lines, logs.dictionary(spark, data_dir),
                            logs.stops(spark, data_dir), "archive_backfill",
                            keep=("path", "member", "line"))

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import clusters, counts, discovery, sketches
+from searchlens.functions.requests import first_param
+from searchlens.operators import audience, clusters, counts, discovery, navigation, sketches, timeline
 from searchlens.plans import logs
 from searchlens.session import work_dir
+from searchlens.sources import tables
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 HOT_DEPTH = 101
@@ -38,6 +40,32 @@ def approx_clicks_per_query_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return sketches.approx_quantiles(logs.query_counts(spark, data_dir), "cnt", QUANTILES)
 
 
+def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.with_file_event_time(logs.folder_searches(spark, data_dir))
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and estimated users by day, hour of day and site, with all subtotals."""
+    when = F.col("event_time")
+    placed = _timed(spark, data_dir).where(when.isNotNull()).select(
+        F.to_date(when).alias("day"), F.hour(when).alias("hour"),
+        navigation.site_of(F.col("url")).alias("site"), "user_id").where("site <> ''")
+    return audience.audience_cube(placed, ["day", "hour", "site"])
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether users come back, by the day they were first seen."""
+    return audience.retention(_timed(spark, data_dir))
+
+
+def persona_view_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the user of each requested persona page searched within half an hour of
+    the request, to tell whether personas are opened while their users are active."""
+    requests = tables.page_requests(spark, data_dir).where("path = '/persona.lsp'").select(
+        "request_id", "requested_at", first_param(F.col("query_string"), "key").alias("user_id"))
+    return audience.activity_around(requests.where("user_id IS NOT NULL"), _timed(spark, data_dir))
+
+
 def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into persona clusters by their search terms."""
     return clusters.cluster_users(logs.term_user_counts(spark, data_dir))

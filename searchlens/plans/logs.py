@@ -28,6 +28,8 @@ HOT_DEPTH = 101
 USER_PAGE = 3
 USER_PAGE_SIZE = 10
 TERM_TOP_USERS = 10
+#: Users that one task may sort to find a page near the top of the list.
+HEAD_OF_LIST = 100_000
 
 
 # --- shared building blocks -------------------------------------------------
@@ -192,8 +194,16 @@ def personas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_page(spark: SparkSession, data_dir: str, page: int = USER_PAGE,
               size: int = USER_PAGE_SIZE) -> DataFrame:
+    """One page of the sorted user list.  The first pages come from the head of the
+    list; for deeper ones, a distributed sort numbers all users, so no task holds those before."""
     users = active_users(spark, data_dir)
-    return rank.page_of_sorted(users, "user_id", page, size)
+    if page * size <= HEAD_OF_LIST:
+        return rank.page_of_sorted(users, "user_id", page, size)
+    numbered = rank.with_positions(spark, users, "user_id", "n", total="total")
+    start = (page - 1) * size
+    return numbered.where(F.col("n").between(start + 1, start + size)).select(
+        (F.col("n") - start).cast("int").alias("pos"), "user_id", F.lit(True).alias("has_prev"),
+        (F.col("total") > start + size).alias("has_next"))
 
 
 def term_top_users(spark: SparkSession, data_dir: str, k: int = TERM_TOP_USERS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.text import folder_date
 from searchlens.plans import jobs, logs
+from searchlens.plans.archives import unpack_once
 from searchlens.plans.topic import SHIPPING_START, TOPIC
 from searchlens.session import work_dir
 from searchlens.sources import archives, store, tables, topic
@@ -58,12 +59,7 @@ def live_store_update(spark: SparkSession, data_dir: str, name: str = TOPIC,
 
 def write_history(spark: SparkSession, data_dir: str, folder: str, cutover: dt.date) -> dict[str, DataFrame]:
     """Count the archived logs and the log folder's files from before ``cutover``."""
-    archives.unpack_archives(tables.log_archives(spark, data_dir)).write.mode("overwrite").parquet(
-        f"{folder}/unpacked")
-    unpacked = spark.read.parquet(f"{folder}/unpacked")
-    archives.archive_inventory(unpacked).where(~F.col("readable")).select("path", "error").write.mode(
-        "overwrite").parquet(f"{folder}/unreadable_archives")
-    archived = archives.archive_lines(unpacked).select(
+    archived = archives.archive_lines(unpack_once(spark, data_dir, folder)).select(
         F.concat_ws("/", "path", "member").alias("file_name"), "line")
     older = logs.folder_lines(spark, data_dir).where(folder_date(F.col("file_name")) < F.lit(cutover))
     paths = jobs.write_count_views(spark, archived.unionByName(older), logs.dictionary(spark, data_dir),
