@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import folder_date
+from searchlens.operators import parse, timeline
 from searchlens.plans import jobs, logs
 from searchlens.plans.archives import unpack_once
 from searchlens.plans.topic import SHIPPING_START, TOPIC
 from searchlens.session import work_dir
 from searchlens.sources import archives, store, tables, topic
 from searchlens.streaming import pipeline, serving
+from searchlens.streaming.live import state_on_disk
 
 BACKFILL = {"availableNow": True}
 FILES_PER_TRIGGER = 2
@@ -91,3 +93,32 @@ def history_then_live(spark: SparkSession, data_dir: str, folder: str | None = N
         on_written=on_written).awaitTermination()
     counted.compact()  # the views as tables: <folder>/store/_snapshots/upto=<batch>/view=<name>
     return pipeline.store_as_views(counted)
+
+
+CLICK_SCHEMA = ("source string, byte_offset bigint, event_time timestamp_ntz, user_id string, query string, "
+                "url_rank int, click_order int, url string")
+
+
+def land_clicks(spark: SparkSession, data_dir: str, folder: str | None = None, name: str = TOPIC,
+                starting_offsets: str = "earliest", servers: str | None = None,
+                trigger: dict | None = None) -> DataFrame:
+    """Keep every logged click once in a lasting table, before the topic forgets it.
+
+    The table ``<folder>/clicks`` is divided by event day.  A line that was delivered again, however
+    late, adds nothing; equal lines at different places of a file all stay.  Rejected lines go to
+    ``<folder>/quarantine`` with their reason.  Run again with the same ``folder``, the job goes on where
+    it ended."""
+    folder, trigger = (folder or work_dir(spark, "landing")).rstrip("/"), trigger or BACKFILL
+    records = follow_topic(spark, data_dir, name, starting_offsets, servers)
+    clicks = parse.valid_records(parse.parse_lines(pipeline.delivered_once(records)))
+    timed = timeline.with_file_event_time(clicks.withColumn("file_name", F.col("source"))).select(
+        "source", "byte_offset", "event_time", "user_id", "query", "url_rank", "click_order", "url",
+        F.to_date("event_time").alias("event_day"))
+    writer = (timed.writeStream.format("parquet").partitionBy("event_day").option("path", f"{folder}/clicks")
+              .option("checkpointLocation", f"{folder}/checkpoint/clicks").trigger(**trigger))
+    with state_on_disk(spark):
+        landed = writer.start()
+    rejects = serving.start_quarantine(records, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", trigger)
+    for query in (landed, rejects):
+        query.awaitTermination()
+    return spark.read.schema(f"{CLICK_SCHEMA}, event_day date").parquet(f"{folder}/clicks").drop("event_day")

@@ -92,6 +92,29 @@ def store_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.consistency(tables.store_dump(spark, data_dir))
 
 
+def busiest_user(dump: DataFrame) -> DataFrame:
+    """The user with the most searches, most likely a crawler: ``user_id``."""
+    return dump.where("db = 0").groupBy(F.col("zkey").alias("user_id")).agg(
+        F.sum("score").alias("score")).orderBy(F.desc("score"), F.desc("user_id")).limit(1).select("user_id")
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: list[str] | None = None,
+                folder: str | None = None) -> DataFrame:
+    """Take users out of the store that serves the result pages: people who ask to be
+    forgotten or, if none are named, the busiest user.
+
+    The ids are settled first and kept in ``<folder>/erased``; a rerun after a stop erases the same
+    users from the same dump.  The new state is the table ``<folder>/store``."""
+    folder = (folder or work_dir(spark, "erasure")).rstrip("/")
+    dump = tables.store_dump(spark, data_dir)
+    users = busiest_user(dump) if user_ids is None else spark.createDataFrame(
+        [(u,) for u in user_ids], "user_id string")
+    users.write.mode("overwrite").parquet(f"{folder}/erased")
+    store.without_users(dump, spark.read.parquet(f"{folder}/erased")).write.mode(
+        "overwrite").parquet(f"{folder}/store")
+    return spark.read.parquet(f"{folder}/store")
+
+
 def upserted_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The store dump plus the log folder's counts, merged once.
 

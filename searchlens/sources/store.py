@@ -73,6 +73,22 @@ def consistency(dump: DataFrame) -> DataFrame:
     return sums.where(F.col("hot_score") != F.col("user_sum"))
 
 
+def without_users(dump: DataFrame, users: DataFrame) -> DataFrame:
+    """The store as if the given users (``user_id``) had never searched.
+
+    Their sets go, they leave the sets of terms, and the hot list loses their clicks; queries
+    that nobody else searched leave it.  All else stays, other databases included."""
+    gone = users.select(F.col("user_id").alias("erased")).distinct()
+    theirs = F.col("erased") == F.when(F.col("db") == 0, F.col("zkey")).when(F.col("db") == 1, F.col("member"))
+    left = dump.select(*STORE_COLUMNS).join(gone, theirs, "left_anti")
+    searched = dump.where("db = 0").join(gone, F.col("zkey") == F.col("erased"), "left_semi")
+    less = searched.groupBy("member").agg(F.sum("score").alias("less")).select(
+        F.lit(2).alias("db"), F.lit(HOT_LIST_KEY).alias("zkey"), "member", "less")
+    lowered = left.join(less, ["db", "zkey", "member"], "left")
+    return lowered.where("less IS NULL OR score > less").select(
+        "db", "zkey", "member", (F.col("score") - F.coalesce("less", F.lit(0.0))).alias("score"))
+
+
 # --- an upsertable store folder --------------------------------------------
 
 class StoreTable:

@@ -54,7 +54,8 @@ def topic_lines(records: DataFrame) -> DataFrame:
 
 def delivered_once(records: DataFrame) -> DataFrame:
     """``topic_lines``, but each line of a log file only once, however often and
-    however late it was delivered again.
+    however late it was delivered again.  Adds its ``source`` and ``byte_offset`` there,
+    both null if either is missing.
 
     Envelopes with the same source file, byte position and message hold the same line.
     Records that lack one of these all stay.  On a stream, Spark keeps a digest of every line
@@ -70,8 +71,11 @@ def delivered_once(records: DataFrame) -> DataFrame:
     known = F.col("line").isNotNull() & F.col("place.source").isNotNull() & F.col("place.offset").isNotNull()
     once = F.when(known, F.to_json(F.struct("place", "line"))).otherwise(
         F.to_json(F.struct("partition", "offset")))
-    return lines.withColumn("delivery", F.unhex(F.sha2(once, 256))).dropDuplicates(
-        ["delivery"]).drop("delivery", "place")
+    placed = F.col("place.source").isNotNull() & F.col("place.offset").isNotNull()
+    return lines.select("*", F.unhex(F.sha2(once, 256)).alias("delivery")).dropDuplicates(
+        ["delivery"]).select("partition", "offset", "timestamp", "payload", "line",
+                             F.when(placed, F.col("place.source")).alias("source"),
+                             F.when(placed, F.col("place.offset")).alias("byte_offset"))
 
 
 class CountBatches:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.text import folder_date
 from searchlens.operators import counts, parse, segment, segment_rows
 from searchlens.plans import archives, logs, serving, streams
+from searchlens.plans import store as store_jobs
 from searchlens.session import local_path
 from searchlens.sources import store, tables, topic
 from searchlens.streaming import live, pipeline
@@ -113,6 +114,46 @@ def plain_history_then_live(spark, folder, cutover):
                                    counts.term_user_counts(uqc, terms)))
 
 
+def test_clicks_land_once(spark, split_topic, scratch):
+    found = rows_of(serving.land_clicks(spark, split_topic, scratch).na.fill("-").select(
+        "source", "user_id", "query", "url_rank", "click_order", "url"))
+    opened = pipeline.delivered_once(topic.read_topic_dump(tables.topic_records(spark, split_topic), "clicklog"))
+    once = parse.valid_records(parse.parse_lines(opened)).na.fill("-")
+    assert found == rows_of(once.select("source", "user_id", "query", "url_rank", "click_order", "url")) != []
+    table = spark.read.parquet(f"{scratch}/clicks")
+    assert table.where("event_day <> to_date(event_time)").count() == 0
+    places = table.where("source IS NOT NULL").select("source", "byte_offset", "user_id", "query", "url", "event_time")
+    assert places.count() == places.distinct().count()
+    assert serving.land_clicks(spark, split_topic, scratch).count() == len(found)
+
+
+def test_erased_users_leave_no_trace(spark, split_topic, scratch):
+    dump = tables.store_dump(spark, split_topic)
+    rows = dump.collect()
+    searches = {}
+    for r in rows:
+        if r.db == 0:
+            searches.setdefault(r.zkey, {})[r.member] = r.score
+    busiest = max(searches, key=lambda u: (sum(searches[u].values()), u.encode()))
+    other = min(searches)
+
+    def plain(users):
+        for r in rows:
+            score = r.score
+            if (r.db, r.zkey) == (2, "hotwordlist"):
+                score -= sum(searches[u].get(r.member, 0) for u in users)
+            if not (r.db == 0 and r.zkey in users or r.db == 1 and r.member in users) and (
+                    score > 0 or score == r.score):
+                yield r.db, r.zkey, r.member, score
+
+    assert rows_of(store_jobs.erase_users(spark, split_topic)) == sorted(plain([busiest]))
+    both = store_jobs.erase_users(spark, split_topic, [busiest, other, other, "nobody"], f"{scratch}/both")
+    assert rows_of(both) == sorted(plain([busiest, other]))
+    one = spark.createDataFrame([(busiest,)], "user_id string")
+    two = spark.createDataFrame([(other,)], "user_id string")
+    assert rows_of(store.without_users(store.without_users(dump, one), two)) == rows_of(both)
+
+
 def test_history_and_live_lines_count_once(spark, split_topic, scratch):
     crashed = []
 
