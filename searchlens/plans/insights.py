@@ -3,13 +3,16 @@ log folder's searches."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.requests import first_param
-from searchlens.operators import audience, clusters, counts, discovery, navigation, sketches, timeline
-from searchlens.plans import logs
-from searchlens.session import work_dir
+from searchlens.operators import (audience, clusters, counts, discovery, moments, navigation, release,
+                                  sketches, timeline)
+from searchlens.plans import logs, streams
+from searchlens.session import materialize, work_dir
 from searchlens.sources import tables
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -66,6 +69,29 @@ def persona_view_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.activity_around(requests.where("user_id IS NOT NULL"), _timed(spark, data_dir))
 
 
+def hot_queries_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every request to the hot-query page should have shown: the queries most clicked
+    on the topic until that moment."""
+    requests = tables.page_requests(spark, data_dir).where("path = '/hotword.lsp'").select(
+        "request_id", F.col("requested_at").alias("at"))
+    clicks = materialize(streams.topic_searches(spark, data_dir).select(
+        F.col("timestamp").alias("at"), F.col("query").alias("member")), "clicks")
+    return requests.join(moments.top_k_at(clicks, requests, HOT_DEPTH), "at").select(
+        "request_id", "pos", F.col("member").alias("query"), "cnt")
+
+
+def shareable_log(spark: SparkSession, data_dir: str, secret: bytes | None = None,
+                  folder: str | None = None) -> DataFrame:
+    """Write a click log that can be handed to others to ``<folder>/shareable_log``.
+
+    It holds only queries that five users or more made, and pseudonyms in place of user ids.  Releases
+    made with the same ``secret`` use the same pseudonyms.  Without one, a new key is made and
+    forgotten, so that nobody can match this release with another."""
+    path = f"{(folder or work_dir(spark, 'release')).rstrip('/')}/shareable_log"
+    release.shareable(_timed(spark, data_dir), secret or secrets.token_bytes(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def user_interest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into persona clusters by their search terms."""
     return clusters.cluster_users(logs.term_user_counts(spark, data_dir))

@@ -17,7 +17,7 @@ from searchlens.operators import counts, parse, rank
 from searchlens.plans.topic import TOPIC
 from searchlens.session import work_dir
 from searchlens.sources import tables, topic
-from searchlens.streaming import live, pipeline
+from searchlens.streaming import live, pipeline, sessions
 from searchlens.streaming.deltas import DeltaStore
 
 FILES_PER_TRIGGER = 2
@@ -211,8 +211,25 @@ def stream_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_board(spark, root, "query string").select("pos", "query", "cnt")
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Live sessions of every user, split by more than 30 minutes of silence.
+
+    A click that comes late lengthens, starts or joins sessions.  Run again with the same
+    ``folder``, the job goes on where it ended."""
+    folder = folder or work_dir(spark, "stream_user_sessions")
+    timed = _live_searches(spark, data_dir).select("user_id", "query", latest_time_at_or_before(
+        F.col("timestamp"), F.col("time")).alias("event_time"))
+    sessions.start_user_sessions(timed, f"{folder}/sessions", f"{folder}/checkpoint",
+                                 trigger=BACKFILL).awaitTermination()
+    return sessions.user_sessions(spark, f"{folder}/sessions")
+
+
+def topic_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches among the topic's kept records."""
+    lines = pipeline.topic_lines(topic.read_topic_dump(tables.topic_records(spark, data_dir), TOPIC))
+    return parse.searches(parse.valid_records(parse.parse_lines(lines)))
+
+
 def topic_user_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch equivalent of the stream's (user, query) counts, for checks."""
-    lines = pipeline.topic_lines(
-        topic.read_topic_dump(tables.topic_records(spark, data_dir), TOPIC))
-    return counts.user_query_counts(parse.searches(parse.valid_records(parse.parse_lines(lines))))
+    return counts.user_query_counts(topic_searches(spark, data_dir))

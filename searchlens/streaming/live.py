@@ -148,11 +148,12 @@ def start_live_totals(totals: DataFrame, sink: LiveSink, checkpoint: str,
         return writer.start()
 
 
-def live_totals(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+def live_totals(spark: SparkSession, root: str, keys: list[str], schema: str,
+                value: str = "bigint") -> DataFrame:
     """The newest total of every key over the committed batches."""
     totals = _totals(DeltaStore(spark, root, {}), keys)
     if totals is None:
-        return spark.createDataFrame([], schema + ", cnt bigint")
+        return spark.createDataFrame([], f"{schema}, cnt {value}")
     return totals
 
 
