@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlens.functions.text import latest_time_at_or_before, start_of_hour
-from searchlens.operators import counts, parse, rank
+from searchlens.operators import counts, parse, rank, sketches
 from searchlens.plans.topic import TOPIC
 from searchlens.session import work_dir
 from searchlens.sources import tables, topic
-from searchlens.streaming import live, pipeline, sessions
+from searchlens.streaming import live, pipeline, serving, sessions
 from searchlens.streaming.deltas import DeltaStore
 
 FILES_PER_TRIGGER = 2
@@ -34,38 +34,19 @@ def replay_topic(spark: SparkSession, data_dir: str,
                                   files_per_trigger)
 
 
-def _hourly(searches: DataFrame, _occurrences: DataFrame) -> DataFrame:
-    event = latest_time_at_or_before(F.col("timestamp"), F.col("time"))
-    return (searches.select(start_of_hour(event).alias("hour"), "query")
-            .where(F.col("hour").isNotNull())
-            .groupBy("hour", "query").agg(F.count(F.lit(1)).alias("cnt")))
-
-
-def _term_totals(_searches: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _term_totals(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("term").agg(F.sum("cnt").alias("cnt"))
 
 
-def _user_sketch(searches: DataFrame, _occurrences: DataFrame) -> DataFrame:
-    return searches.agg(F.hll_sketch_agg(F.xxhash64("user_id"), 16).alias("sketch"))
-
-
-EXTRA_VIEWS = {
-    "hourly_query_counts": [("hour", "timestamp_ntz"), ("query", "string")],
-    "term_counts": [("term", "string")],
-}
-
-
-EXTRA_VIEW_FNS = {"hourly_query_counts": _hourly, "term_counts": _term_totals}
-EXTRA_OUTPUT_FNS = {"user_sketch": _user_sketch}
+TERM_COUNTS = {"term_counts": [("term", "string")]}
 
 
 def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int | None = None,
                      files_per_trigger: int = FILES_PER_TRIGGER,
-                     extras: tuple[str, ...] = (), folder: str | None = None) -> DeltaStore:
+                     count_terms: bool = False, folder: str | None = None) -> DeltaStore:
     """Run the counting job over the whole topic; returns its delta store.
 
-    ``extras`` names further per-batch outputs to keep besides the three
-    views (``hourly_query_counts``, ``term_counts``, ``user_sketch``).  With
+    ``count_terms`` keeps a fourth view, ``term_counts``.  With
     ``fail_once_after`` the first run stops with an error after that batch's
     output is written but before its commit, and the job is started again
     from the same checkpoint, as an operator would after a crash.  Store and
@@ -73,7 +54,7 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
     this one ended.
     """
     folder = folder or work_dir(spark, "topic_counts")
-    store = pipeline.count_store(spark, f"{folder}/store", EXTRA_VIEWS)
+    store = pipeline.count_store(spark, f"{folder}/store", TERM_COUNTS)
     checkpoint = f"{folder}/checkpoint"
     failed = []
 
@@ -88,8 +69,7 @@ def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int |
             lines, store, checkpoint, tables.lexicon(spark, data_dir),
             tables.stop_words(spark, data_dir), carry=("partition", "offset", "payload"),
             trigger=BACKFILL,
-            extra_views={k: f for k, f in EXTRA_VIEW_FNS.items() if k in extras},
-            extra_outputs={k: f for k, f in EXTRA_OUTPUT_FNS.items() if k in extras},
+            extra_views={"term_counts": _term_totals} if count_terms else None,
             on_written=crash_once)
         q.awaitTermination()
 
@@ -150,29 +130,20 @@ def stream_term_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_topic_counts(spark, data_dir).totals("term_user_counts")
 
 
-def stream_hourly_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_topic_counts(spark, data_dir, extras=("hourly_query_counts",)).totals(
-        "hourly_query_counts")
-
-
 def stream_hot_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = run_topic_counts(spark, data_dir, extras=("term_counts",)).totals("term_counts")
+    totals = run_topic_counts(spark, data_dir, count_terms=True).totals("term_counts")
     return rank.top_k(totals, HOT_DEPTH, "cnt", "term").select(
         F.col("pos").cast("int"), "term", "cnt")
 
 
-def stream_approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct searching users from the union of per-batch HLL sketches."""
-    store = run_topic_counts(spark, data_dir, extras=("user_sketch",))
-    sketches = store.outputs("user_sketch", "sketch binary")
-    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
-                        .alias("users"))
+def stream_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Records without a usable click, with the reason, set aside as they arrive.
 
-
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = run_topic_counts(spark, data_dir)
-    return store.outputs("quarantine", QUARANTINE_SCHEMA).select(
-        "partition", "offset", "payload", "reject_reason")
+    Run again with the same ``folder``, the job goes on where it ended."""
+    folder = folder or work_dir(spark, "stream_quarantine")
+    serving.start_quarantine(replay_topic(spark, data_dir), f"{folder}/quarantine", f"{folder}/checkpoint",
+                             BACKFILL).awaitTermination()
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine")
 
 
 # --- live counts in Spark's state store -------------------------------------
@@ -182,6 +153,11 @@ def _live_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.searches(parse.valid_records(parse.parse_lines(lines)))
 
 
+def _live_timed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _live_searches(spark, data_dir).withColumn(
+        "event_time", latest_time_at_or_before(F.col("timestamp"), F.col("time")))
+
+
 def _run_live(spark: SparkSession, data_dir: str, keys: list[str], job: str,
               board: int | None = None, tie: str | None = None,
               folder: str | None = None) -> str:
@@ -211,16 +187,39 @@ def stream_hot_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_board(spark, root, "query string").select("pos", "query", "cnt")
 
 
+def stream_hourly_query_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Searches per hour in which they happened, however late their records come."""
+    folder = folder or work_dir(spark, "stream_hourly_query_counts")
+    hourly = _live_timed_searches(spark, data_dir).where("event_time IS NOT NULL").select(
+        start_of_hour(F.col("event_time")).alias("hour"), "query")
+    live.start_live_counts(hourly, ["hour", "query"], f"{folder}/live", f"{folder}/checkpoint",
+                           trigger=BACKFILL).awaitTermination()
+    return live.live_totals(spark, f"{folder}/live", ["hour", "query"], "hour timestamp_ntz, query string")
+
+
+def stream_approx_distinct_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A live estimate of how many users search.
+
+    The state is one sketch of fixed size, however many users and batches come."""
+    folder = folder or work_dir(spark, "stream_approx_distinct_users")
+    # The count comes first, so that the largest value is the newest.
+    newest = _live_searches(spark, data_dir).agg(F.struct(
+        F.count(F.lit(1)).alias("searches"), sketches.distinct_estimate(
+            "user_id", sketches.HLL_LG_K_GLOBAL).alias("users")).alias("cnt"))
+    sink = live.LiveSink(DeltaStore(spark, f"{folder}/live", {}), [], None, None)
+    live.start_live_totals(newest, sink, f"{folder}/checkpoint", BACKFILL).awaitTermination()
+    totals = live.live_totals(spark, f"{folder}/live", [], "", "struct<searches: bigint, users: double>")
+    return totals.agg(F.coalesce(F.max("cnt.users"), F.lit(0.0)).alias("users"))
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Live sessions of every user, split by more than 30 minutes of silence.
 
     A click that comes late lengthens, starts or joins sessions.  Run again with the same
     ``folder``, the job goes on where it ended."""
     folder = folder or work_dir(spark, "stream_user_sessions")
-    timed = _live_searches(spark, data_dir).select("user_id", "query", latest_time_at_or_before(
-        F.col("timestamp"), F.col("time")).alias("event_time"))
-    sessions.start_user_sessions(timed, f"{folder}/sessions", f"{folder}/checkpoint",
-                                 trigger=BACKFILL).awaitTermination()
+    sessions.start_user_sessions(_live_timed_searches(spark, data_dir), f"{folder}/sessions",
+                                 f"{folder}/checkpoint", trigger=BACKFILL).awaitTermination()
     return sessions.user_sessions(spark, f"{folder}/sessions")
 
 

@@ -153,7 +153,7 @@ def live_totals(spark: SparkSession, root: str, keys: list[str], schema: str,
     """The newest total of every key over the committed batches."""
     totals = _totals(DeltaStore(spark, root, {}), keys)
     if totals is None:
-        return spark.createDataFrame([], f"{schema}, cnt {value}")
+        return spark.createDataFrame([], ", ".join(filter(None, [schema, f"cnt {value}"])))
     return totals
 
 

@@ -5,7 +5,7 @@
       -> foreachBatch:  parse, quarantine rejected lines,
                         count user_query_counts, derive query_counts,
                         segment the batch's distinct queries -> term_user_counts,
-                        optional extra per-batch views and outputs,
+                        optional extra per-batch views,
                         then commit the batch in the delta store
 
 Each micro-batch's deltas go to the ``DeltaStore`` under the batch id, so a
@@ -40,7 +40,7 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 # scan one snapshot plus a bounded number of recent batch folders.
 DEFAULT_COMPACT_EVERY = 360
 
-ViewFn = Callable[[DataFrame, DataFrame], DataFrame]
+ViewFn = Callable[[DataFrame], DataFrame]
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
@@ -82,8 +82,7 @@ class CountBatches:
     """The ``foreachBatch`` body of the counting job.
 
     ``extra_views`` maps a further summed view (declared in the store) to a
-    function of ``(searches, term_occurrences)``; ``extra_outputs`` maps an
-    unsummed per-batch output to such a function.  ``on_written`` runs after a
+    function of its term occurrences.  ``on_written`` runs after a
     batch's output is written and before its commit marker.  Every
     ``compact_every`` batches the committed batches are folded into a
     snapshot (compaction is idempotent, so a replay repeats it harmlessly).
@@ -92,7 +91,6 @@ class CountBatches:
     def __init__(self, spark: SparkSession, store: DeltaStore, dictionary_path: str,
                  stops_path: str, carry: tuple[str, ...],
                  extra_views: dict[str, ViewFn] | None = None,
-                 extra_outputs: dict[str, ViewFn] | None = None,
                  on_written: Callable[[int], None] | None = None,
                  compact_every: int | None = DEFAULT_COMPACT_EVERY):
         self.spark = spark
@@ -102,7 +100,6 @@ class CountBatches:
         self.stops_path = stops_path
         self.carry = carry
         self.extra_views = extra_views or {}
-        self.extra_outputs = extra_outputs or {}
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,15 +128,10 @@ class CountBatches:
             "query_counts": counts.query_counts_from_user_counts(uqc),
             "term_user_counts": counts.term_user_counts(uqc, terms),
         }
-        occurrences = None
-        if self.extra_views or self.extra_outputs:
-            occurrences = (uqc.join(terms, "query")
-                           .select("user_id", "cnt", F.explode("terms").alias("term")))
+        occurrences = uqc.join(terms, "query").select("user_id", "cnt", F.explode("terms").alias("term"))
         for name, fn in self.extra_views.items():
-            views[name] = fn(searches, occurrences)
+            views[name] = fn(occurrences)
         self.store.write_views(batch_id, views)
-        for name, fn in self.extra_outputs.items():
-            self.store.write_output(name, batch_id, fn(searches, occurrences))
         terms.unpersist()
         uqc.unpersist()
         if self.on_written is not None:
@@ -161,7 +153,6 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
                         lexicon: DataFrame, stop_words: DataFrame,
                         carry: tuple[str, ...], trigger: dict | None = None,
                         extra_views: dict[str, ViewFn] | None = None,
-                        extra_outputs: dict[str, ViewFn] | None = None,
                         on_written: Callable[[int], None] | None = None,
                         query_name: str | None = None,
                         compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
@@ -173,7 +164,7 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
     store.claim(checkpoint)
     dict_path, stops_path = prepare_dictionary(lexicon, stop_words, store.root)
     body = CountBatches(spark, store, dict_path, stops_path, carry,
-                        extra_views, extra_outputs, on_written, compact_every)
+                        extra_views, on_written, compact_every)
     writer = (lines.writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))

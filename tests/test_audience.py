@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.functions.text import latest_time_at_or_before
 from searchlens.operators import navigation, timeline
-from searchlens.plans import archives, insights, logs, streams
+from searchlens.plans import archives, insights, logs, streams, topic
 from searchlens.session import local_path
 from searchlens.sources import tables
 
@@ -84,9 +85,22 @@ def test_stream_reports_equal_batch_ones(spark, small_dir):
         streams.topic.read_topic_dump(tables.topic_records(spark, small_dir), "clicklog"))).cache()
     users = searches.select("user_id").distinct().count()
     assert abs(streams.stream_approx_distinct_users(spark, small_dir).first().users - users) <= 0.02 * users
-    hours = streams.stream_hourly_query_counts(spark, small_dir)
-    assert hours.agg(F.sum("cnt")).first()[0] == searches.where(
-        F.col("time").rlike(r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")).count()
+    event_time = latest_time_at_or_before(F.col("timestamp"), F.col("time"))
+    hours = timeline.hourly_query_counts(searches.select("query", event_time.alias("event_time")))
+    assert rows_of(streams.stream_hourly_query_counts(spark, small_dir)) == rows_of(hours) != []
+    assert rows_of(streams.stream_quarantine(spark, small_dir)) == rows_of(
+        topic.rejected_envelopes(spark, small_dir)) != []
     assert rows_of(streams.stream_user_query_counts(spark, small_dir).select("user_id", "query", "cnt")) == rows_of(
         streams.topic_user_query_counts(spark, small_dir))
     searches.unpersist()
+
+
+def test_live_user_estimate_goes_on_after_a_stop(spark, small_dir, scratch):
+    """Records come in two runs; the sketch of the first is kept."""
+    records = spark.read.parquet(f"{small_dir}/topic_records.parquet")
+    half = F.pmod(F.xxhash64("partition", "offset"), F.lit(2))
+    for part in (0, 1):
+        records.where(half == part).write.mode("append").parquet(f"{scratch}/topic_records.parquet")
+        found = streams.stream_approx_distinct_users(spark, scratch, f"{scratch}/job").first().users
+    users = streams.topic_searches(spark, small_dir).select("user_id").distinct().count()
+    assert abs(found - users) <= 0.02 * users
