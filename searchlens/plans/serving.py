@@ -20,7 +20,6 @@ from searchlens.streaming import pipeline, serving
 from searchlens.streaming.live import state_on_disk
 
 BACKFILL = {"availableNow": True}
-FILES_PER_TRIGGER = 2
 
 
 def follow_topic(spark: SparkSession, data_dir: str, name: str, starting_offsets: str,
@@ -29,7 +28,7 @@ def follow_topic(spark: SparkSession, data_dir: str, name: str, starting_offsets
     if servers:
         return topic.read_topic(spark, servers, name, starting_offsets)
     return topic.read_topic_files(spark, tables.table_path(data_dir, "topic_records"), name,
-                                  FILES_PER_TRIGGER, starting_offsets)
+                                  starting_offsets=starting_offsets)
 
 
 def live_store_update(spark: SparkSession, data_dir: str, name: str = TOPIC,

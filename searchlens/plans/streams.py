@@ -1,7 +1,7 @@
 """Streaming jobs over the click-log topic, run to completion.
 
 Each function replays the topic's retained records, read in place, through a
-streaming job with a per-trigger file limit, waits until everything available
+streaming job in micro-batches of limited size, waits until everything available
 is processed, and returns what a reader of the job's output sees.  In
 production the same jobs read Kafka with a processing-time trigger.
 """
@@ -20,14 +20,13 @@ from searchlens.sources import tables, topic
 from searchlens.streaming import live, pipeline, serving, sessions
 from searchlens.streaming.deltas import DeltaStore
 
-FILES_PER_TRIGGER = 2
 BACKFILL = {"availableNow": True}
 QUARANTINE_SCHEMA = "partition int, offset bigint, payload string, reject_reason string"
 HOT_DEPTH = 101
 
 
 def replay_topic(spark: SparkSession, data_dir: str,
-                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """The retained records as a stream; a restart with the same checkpoint
     skips the files already processed."""
     return topic.read_topic_files(spark, tables.table_path(data_dir, "topic_records"), TOPIC,
@@ -42,7 +41,7 @@ TERM_COUNTS = {"term_counts": [("term", "string")]}
 
 
 def run_topic_counts(spark: SparkSession, data_dir: str, fail_once_after: int | None = None,
-                     files_per_trigger: int = FILES_PER_TRIGGER,
+                     files_per_trigger: int | None = None,
                      count_terms: bool = False, folder: str | None = None) -> DeltaStore:
     """Run the counting job over the whole topic; returns its delta store.
 

@@ -19,11 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files, or a single one, read in place as a stream, oldest first."""
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files, or a single one, read in place as a stream, oldest first.
+
+    A micro-batch takes so many files or bytes at most; only one of these limits can be given."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.isFile(place):  # a stream reads folders: take its own, but only this file

@@ -114,6 +114,9 @@ def write_topic(envelopes: DataFrame, servers: str, topic: str, **extra: str) ->
 
 TOPIC_RECORD_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, "
                        "key binary, value binary")
+#: Kept records are read in micro-batches of about this size, however many files hold them.  Every
+#: batch has fixed costs (planning, writing state), which small files would multiply.
+BATCH_BYTES = 256 * 1024 * 1024
 
 
 def read_topic_files(spark: SparkSession, path: str, topic: str,
@@ -121,6 +124,8 @@ def read_topic_files(spark: SparkSession, path: str, topic: str,
                      starting_offsets: str = "earliest") -> DataFrame:
     """Replay topic records kept as Parquet as a stream, oldest files first.
 
-    ``path`` is a folder of files or a single file; they are read in place."""
-    records = stream_table(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger)
+    ``path`` is a folder of files or a single file; they are read in place.  A micro-batch takes
+    ``max_files_per_trigger`` files, or else about ``BATCH_BYTES``."""
+    records = stream_table(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger,
+                           None if max_files_per_trigger else BATCH_BYTES)
     return read_topic_dump(records, topic, starting_offsets)

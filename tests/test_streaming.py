@@ -190,3 +190,17 @@ def test_a_single_file_is_streamed_in_place(spark, small_dir):
         "checkpointLocation", work_dir(spark, "in-place")).trigger(availableNow=True).start(
     ).awaitTermination()
     assert sum(seen) == spark.read.parquet(path).where("topic = 'clicklog'").count() > 0
+
+
+def test_small_files_share_a_batch(spark, archive, scratch):
+    """The number of batches follows the size of the records, not the number of their files."""
+    from searchlens.plans import serving, streams
+
+    _, records = archive
+    records.repartition(7).write.parquet(f"{scratch}/topic_records.parquet")
+    for name, stream in {"replayed": streams.replay_topic(spark, scratch),
+                         "followed": serving.follow_topic(spark, scratch, "clicklog", "earliest", None)}.items():
+        seen = []
+        stream.writeStream.foreachBatch(lambda df, i: seen.append(df.count())).option(
+            "checkpointLocation", f"{scratch}/{name}").trigger(availableNow=True).start().awaitTermination()
+        assert seen == [records.where("topic = 'clicklog'").count()]
