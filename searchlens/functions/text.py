@@ -7,6 +7,8 @@ patterns; string functions count code points, not bytes or UTF-16 units.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 INT_TOKEN = "\\A[+-]?[0-9]+\\z"
 
 # JSON white space (space, tab, LF, CR) around an envelope.
-JSON_WS = "[ \\t\\n\\r]"
+JSON_WS = " \t\n\r"
 
 # Clock time HH:mm:ss with hour 00-23 and minute, second 00-59.
 CLOCK_TIME = "\\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"
@@ -59,6 +61,11 @@ def not_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; the value is computed once a row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def unwrap_message(payload: Column) -> Column:
     """The string ``message`` member of a strict JSON object envelope.
 
@@ -71,16 +78,17 @@ def unwrap_message(payload: Column) -> Column:
 
 def json_string_member(parsed: Column, name: str) -> Column:
     """A top-level string member of a parsed variant, else null."""
-    member = F.try_variant_get(parsed, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return computed_once(
+        F.try_variant_get(parsed, f"$.{name}", "variant"),
+        lambda member: F.when(F.schema_of_variant(member) == "STRING", member.cast("string")))
 
 
 def json_integer_member(parsed: Column, name: str) -> Column:
     """A top-level integral member of a parsed variant as a long, else null."""
-    member = F.try_variant_get(parsed, f"$.{name}", "variant")
-    kind = F.schema_of_variant(member)
-    return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                  member.cast("bigint"))
+    return computed_once(
+        F.try_variant_get(parsed, f"$.{name}", "variant"),
+        lambda member: F.when(F.schema_of_variant(member).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+                              member.cast("bigint")))
 
 
 def strict_json_object(payload: Column) -> Column:
@@ -92,11 +100,11 @@ def strict_json_object(payload: Column) -> Column:
     Member lookups on the result are null for a non-object, so no per-row
     schema is built.
     """
-    text = F.regexp_replace(payload, JSON_WS + "+\\z", "")
+    text = F.rtrim(payload, F.lit(JSON_WS))
     mark = F.xxhash64(payload).cast("string")
     listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == mark
-    return F.when(text.endswith("}") & whole, F.try_variant_get(listed, "$[0]", "variant"))
+    return F.when(text.endswith("}"), computed_once(listed, lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))))
 
 
 def base_name(path: Column) -> Column:

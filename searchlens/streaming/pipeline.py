@@ -46,10 +46,11 @@ ViewFn = Callable[[DataFrame], DataFrame]
 def topic_lines(records: DataFrame) -> DataFrame:
     """Topic records to lines, keeping partition, offset, broker time and
     payload for the quarantine.  A record that is not a proper envelope
-    gets a null line (rejected later as ``no_message``)."""
+    gets a null line (rejected later as ``no_message``).  The line comes from a
+    generator, so later steps do not unwrap it again."""
     payload = F.col("value").cast("string")
     return records.select("partition", "offset", "timestamp", payload.alias("payload"),
-                          unwrap_message(payload).alias("line"))
+                          F.explode(F.array(unwrap_message(payload))).alias("line"))
 
 
 def delivered_once(records: DataFrame) -> DataFrame:

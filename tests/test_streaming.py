@@ -204,3 +204,10 @@ def test_small_files_share_a_batch(spark, archive, scratch):
         stream.writeStream.foreachBatch(lambda df, i: seen.append(df.count())).option(
             "checkpointLocation", f"{scratch}/{name}").trigger(availableNow=True).start().awaitTermination()
         assert seen == [records.where("topic = 'clicklog'").count()]
+
+
+def test_envelopes_are_parsed_once(spark, archive):
+    _, records = archive
+    parsed = parse.parse_lines(pipeline.topic_lines(topic.read_topic_dump(records, "clicklog")))
+    plan = parsed.select("line", "query", "reject_reason")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
