@@ -32,6 +32,7 @@ from searchlens.streaming.deltas import DeltaStore
 
 SNAPSHOTS = "totals"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -116,13 +117,21 @@ class LiveSink:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state in RocksDB, which spills to
-    disk, so the number of keys is not bound by executor memory."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    disk, so the number of keys is not bound by executor memory.
+
+    A micro-batch saves only its changes; whole copies of the state are saved in the background."""
+    wanted = {STATE_STORE: ROCKSDB, CHANGELOG: "true"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_live_counts(rows: DataFrame, keys: list[str], root: str, checkpoint: str,

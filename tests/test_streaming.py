@@ -211,3 +211,16 @@ def test_envelopes_are_parsed_once(spark, archive):
     parsed = parse.parse_lines(pipeline.topic_lines(topic.read_topic_dump(records, "clicklog")))
     plan = parsed.select("line", "query", "reject_reason")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_batches_save_only_what_changed_in_the_state(spark, archive, scratch):
+    import glob
+
+    from searchlens.session import local_path
+
+    lines = pipeline.topic_lines(topic.read_topic_files(spark, f"{archive[0]}/archive", "clicklog", 1))
+    live.start_live_counts(parse.search_records(lines), ["query"], f"{scratch}/live", f"{scratch}/checkpoint",
+                           trigger={"availableNow": True}).awaitTermination()
+    state = glob.glob(f"{local_path(scratch)}/checkpoint/state/0/*/*")
+    assert len([f for f in state if f.endswith(".changelog")]) >= 8
+    assert spark.conf.get(live.CHANGELOG, None) is None
