@@ -14,7 +14,7 @@ snapshot plus the updates after it, so reading never scans every batch.
 A leaderboard is maintained from the same rows.  Counts only grow, so a key
 that did not change in this batch and was not on the previous board cannot
 overtake the 101 keys that beat it before.  The new board is therefore the
-top k of (previous board, with changed counts) plus (changed keys) -- work
+top k of (previous board) plus (best changed keys), each with its newest count -- work
 proportional to the batch, not to the number of keys ever seen.
 """
 
@@ -58,6 +58,18 @@ def _totals(store: DeltaStore, keys: list[str], upto: int | None = None) -> Data
     return unioned.groupBy(*keys).agg(F.max("cnt").alias("cnt"))
 
 
+def next_board(changed: DataFrame, board: DataFrame | None, keys: list[str], size: int,
+               tie: str) -> DataFrame:
+    """The ``size`` highest keys after a batch that gave ``changed`` keys their new counts.
+
+    A key's larger count is its newest.  If that one is not among the best changed keys,
+    these beat its older count as well, so only as many rows as the board has are compared."""
+    best = rank.top_k(changed, size, "cnt", tie).select(*keys, "cnt")
+    if board is not None:
+        best = best.unionByName(board.select(*keys, "cnt")).groupBy(*keys).agg(F.max("cnt").alias("cnt"))
+    return rank.top_k(best, size, "cnt", tie).select(F.col("pos").cast("int"), *keys, "cnt")
+
+
 class LiveSink:
     def __init__(self, store: DeltaStore, keys: list[str], board_size: int | None,
                  tie: str | None, compact_every: int | None = 360,
@@ -103,14 +115,8 @@ class LiveSink:
         if self.publish:
             self.publish(written)
         if self.board_size:
-            prev = self.previous_board(spark, batch_id)
-            cand = written
-            if prev is not None:
-                kept = prev.select(*self.keys, "cnt").join(written, self.keys, "left_anti")
-                cand = kept.unionByName(written)
-            board = rank.top_k(cand, self.board_size, "cnt", self.tie)
-            self.store.write_output("board", batch_id, board.select(
-                F.col("pos").cast("int"), *self.keys, "cnt"))
+            self.store.write_output("board", batch_id, next_board(
+                written, self.previous_board(spark, batch_id), self.keys, self.board_size, self.tie))
         self.store.commit(batch_id)
 
 

@@ -213,6 +213,19 @@ def test_envelopes_are_parsed_once(spark, archive):
     assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
 
 
+def test_board_keeps_the_newest_counts_without_a_join(spark):
+    """Counts made up for the test: a and b were on the board, a fell behind and b grew."""
+    def table(*rows):
+        return spark.createDataFrame(rows, "query string, cnt bigint")
+
+    board = live.next_board(table(("b", 9), ("c", 7), ("d", 8), ("e", 1)), table(("a", 6), ("b", 5), ("c", 4)),
+                            ["query"], 3, "query")
+    assert rows_of(board) == [(1, "b", 9), (2, "d", 8), (3, "c", 7)]
+    assert "Join" not in board._jdf.queryExecution().optimizedPlan().toString()
+    kept = live.next_board(table(("b", 6)), table(("a", 6), ("b", 5), ("c", 4)), ["query"], 2, "query")
+    assert rows_of(kept) == [(1, "b", 6), (2, "a", 6)]
+
+
 def test_batches_save_only_what_changed_in_the_state(spark, archive, scratch):
     import glob
 
