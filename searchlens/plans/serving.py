@@ -20,6 +20,8 @@ from searchlens.streaming import pipeline, serving
 from searchlens.streaming.live import state_on_disk
 
 BACKFILL = {"availableNow": True}
+#: Files that a micro-batch of landed clicks writes for a day, at most.
+FILES_PER_DAY = 8
 
 
 def follow_topic(spark: SparkSession, data_dir: str, name: str, starting_offsets: str,
@@ -113,7 +115,9 @@ def land_clicks(spark: SparkSession, data_dir: str, folder: str | None = None, n
     timed = timeline.with_file_event_time(clicks.withColumn("file_name", F.col("source"))).select(
         "source", "byte_offset", "event_time", "user_id", "query", "url_rank", "click_order", "url",
         F.to_date("event_time").alias("event_day"))
-    writer = (timed.writeStream.format("parquet").partitionBy("event_day").option("path", f"{folder}/clicks")
+    # Else every task would write a small file for every day.
+    share = F.pmod(F.xxhash64("source", "byte_offset", "user_id", "query", "url"), F.lit(FILES_PER_DAY))
+    writer = (timed.repartition("event_day", share).writeStream.format("parquet").partitionBy("event_day").option("path", f"{folder}/clicks")
               .option("checkpointLocation", f"{folder}/checkpoint/clicks").trigger(**trigger))
     with state_on_disk(spark):
         landed = writer.start()

@@ -200,3 +200,21 @@ def test_rows_are_segmented_as_tables_are(spark):
     terms = segment_rows.row_segmenter(words, stops)
     assert rows_of(queries.select("query", terms(F.col("query")))) == rows_of(
         segment.segment_queries(queries, words, stops))
+
+
+def test_landed_clicks_fill_few_files(spark, small_dir, scratch):
+    """A day gets a few files from a batch, however many tasks keep the state."""
+    import glob
+
+    from searchlens.plans import serving
+    from searchlens.session import local_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        assert serving.land_clicks(spark, small_dir, scratch).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    days = glob.glob(f"{local_path(scratch)}/clicks/event_day=*")
+    assert days
+    assert all(len(glob.glob(f"{day}/*.parquet")) <= serving.FILES_PER_DAY for day in days)
