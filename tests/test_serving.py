@@ -154,7 +154,13 @@ def test_erased_users_leave_no_trace(spark, split_topic, scratch):
     assert rows_of(store.without_users(store.without_users(dump, one), two)) == rows_of(both)
 
 
-def test_history_and_live_lines_count_once(spark, split_topic, scratch):
+@pytest.fixture
+def batch_per_file(monkeypatch):
+    """Even small files of kept records get a micro-batch each."""
+    monkeypatch.setattr(topic, "BATCH_BYTES", 1)
+
+
+def test_history_and_live_lines_count_once(spark, split_topic, scratch, batch_per_file):
     crashed = []
 
     def crash(batch):
@@ -171,7 +177,7 @@ def test_history_and_live_lines_count_once(spark, split_topic, scratch):
     assert unreadable.count() == archives.archive_inventory(spark, split_topic).where("NOT readable").count() > 0
 
 
-def test_live_counts_restart_after_a_lost_commit(spark, split_topic, scratch):
+def test_live_counts_restart_after_a_lost_commit(spark, split_topic, scratch, batch_per_file):
     """Spark stops between the sink's marker and its own commit."""
     def run():
         return rows_of(streams.stream_query_counts(spark, split_topic, scratch))
