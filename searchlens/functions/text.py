@@ -100,10 +100,11 @@ def strict_json_object(payload: Column) -> Column:
     Member lookups on the result are null for a non-object, so no per-row
     schema is built.
     """
-    text = F.rtrim(payload, F.lit(JSON_WS))
+    # Trimming looks at every character, so only payloads that need it are trimmed.
+    closed = payload.endswith("}") | F.rtrim(payload, F.lit(JSON_WS)).endswith("}")
     mark = F.xxhash64(payload).cast("string")
     listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(text.endswith("}"), computed_once(listed, lambda both: F.when(
+    return F.when(closed, computed_once(listed, lambda both: F.when(
         F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))))
 
 

@@ -42,16 +42,10 @@ def write_count_views(spark: SparkSession, lines: DataFrame, dictionary: DataFra
     """Run the job into folder ``out``; returns the path of every table."""
     paths = {name: f"{out}/{name}" for name in
              ("quarantine", "user_query_counts", "query_counts", "term_user_counts")}
-    parsed = parse.parse_lines(lines)
-    bad = F.col("reject_reason").isNotNull()
-    # One narrow projection serves both outputs, so the raw lines are read and
-    # parsed once: rejected rows keep their provenance, valid rows only the
-    # user and the query.
-    narrow = materialize(parsed.select(
-        *[F.when(bad, F.col(c)).alias(c) for c in keep], "reject_reason",
-        "user_id", "query"), "parsed")
+    # Written once for both outputs, so the raw lines are read and parsed once.
+    narrow = materialize(parse.for_counting(parse.parse_lines(lines), keep), "parsed")
     parse.rejected(narrow, keep).write.mode("overwrite").parquet(paths["quarantine"])
-    searches = parse.searches(narrow.where(~bad))
+    searches = parse.searches(parse.valid_records(narrow))
     counts.user_query_counts(searches).write.mode("overwrite").parquet(paths["user_query_counts"])
     uqc = spark.read.parquet(paths["user_query_counts"])
     counts.query_counts_from_user_counts(uqc).write.mode("overwrite").parquet(paths["query_counts"])

@@ -104,7 +104,7 @@ class CountBatches:
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse.parse_lines(batch).persist()
+        parsed = parse.for_counting(parse.parse_lines(batch), self.carry).persist()
         try:
             # Counting reads the batch to its end, also one that is replayed: if Spark
             # keeps state for an earlier step, it is saved only then.

@@ -213,6 +213,17 @@ def test_envelopes_are_parsed_once(spark, archive):
     assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
 
 
+def test_batches_keep_only_rejected_payloads(spark, archive):
+    _, records = archive
+    parsed = parse.parse_lines(pipeline.topic_lines(topic.read_topic_dump(records, "clicklog")))
+    carry = ("partition", "offset", "payload")
+    kept = parse.for_counting(parsed, carry)
+    assert kept.columns == [*carry, "reject_reason", "user_id", "query"]
+    assert kept.where("reject_reason IS NULL AND payload IS NOT NULL").count() == 0
+    assert rows_of(parse.rejected(kept, carry).where("payload IS NOT NULL")) == rows_of(
+        parse.rejected(parsed, carry).where("payload IS NOT NULL"))
+
+
 def test_board_keeps_the_newest_counts_without_a_join(spark):
     """Counts made up for the test: a and b were on the board, a fell behind and b grew."""
     def table(*rows):
