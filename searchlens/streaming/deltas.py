@@ -179,6 +179,8 @@ class DeltaStore:
                          .select(*STORED))
         if not parts:
             return None
+        if stored is None:  # a snapshot has every key once
+            return parts[0]
         unioned = reduce(lambda a, b: a.unionByName(b), parts)
         return unioned.groupBy("view", "zkey", "member").agg(F.sum("cnt").alias("cnt"))
 

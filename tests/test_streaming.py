@@ -224,6 +224,17 @@ def test_batches_keep_only_rejected_payloads(spark, archive):
         parse.rejected(parsed, carry).where("payload IS NOT NULL"))
 
 
+def test_compacted_totals_are_read_without_summing_again(spark, scratch):
+    store = pipeline.count_store(spark, scratch)
+    for batch_id in (0, 1):  # counts made up for the test
+        store.write_views(batch_id, {"query_counts": spark.createDataFrame([("a", 2), ("b", 1)], "query string, cnt long")})
+        store.commit(batch_id)
+    store.compact()
+    totals = store.totals("query_counts")
+    assert rows_of(totals) == [("a", 4), ("b", 2)]
+    assert "Aggregate" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_board_keeps_the_newest_counts_without_a_join(spark):
     """Counts made up for the test: a and b were on the board, a fell behind and b grew."""
     def table(*rows):
