@@ -125,7 +125,8 @@ def read_topic_files(spark: SparkSession, path: str, topic: str,
     """Replay topic records kept as Parquet as a stream, oldest files first.
 
     ``path`` is a folder of files or a single file; they are read in place.  A micro-batch takes
-    ``max_files_per_trigger`` files, or else about ``BATCH_BYTES``."""
+    ``max_files_per_trigger`` files, or else about ``BATCH_BYTES``.  Its records are dealt to all
+    tasks: a file written in one piece is read by one task, and opening envelopes takes far longer."""
     records = stream_table(spark, path, TOPIC_RECORD_SCHEMA, max_files_per_trigger,
                            None if max_files_per_trigger else BATCH_BYTES)
-    return read_topic_dump(records, topic, starting_offsets)
+    return read_topic_dump(records, topic, starting_offsets).repartition("partition", "offset")

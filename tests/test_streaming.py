@@ -259,3 +259,19 @@ def test_batches_save_only_what_changed_in_the_state(spark, archive, scratch):
     state = glob.glob(f"{local_path(scratch)}/checkpoint/state/0/*/*")
     assert len([f for f in state if f.endswith(".changelog")]) >= 8
     assert spark.conf.get(live.CHANGELOG, None) is None
+
+
+def test_records_of_one_file_are_shared_by_all_tasks(spark, archive, scratch):
+    """A file written in one piece is read by one task, which must not open all envelopes."""
+    _, records = archive
+    records.coalesce(1).write.parquet(f"{scratch}/records")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    seen = []
+    try:
+        topic.read_topic_files(spark, f"{scratch}/records", "clicklog").writeStream.foreachBatch(
+            lambda df, i: seen.append(df.select(F.spark_partition_id()).distinct().count())).option(
+            "checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(seen) == 1 and seen[0] >= 4
