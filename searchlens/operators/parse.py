@@ -79,13 +79,14 @@ def rejected(parsed: DataFrame, keep=("file_name", "line")) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason")
 
 
-def for_counting(parsed: DataFrame, keep=("file_name", "line")) -> DataFrame:
+def for_counting(parsed: DataFrame, keep=("file_name", "line"), always=()) -> DataFrame:
     """What the quarantine and the counts need of parsed lines, to be kept while both are written.
 
-    Rejected rows have their original columns ``keep``, valid rows only the user and the query."""
+    Rejected rows have their original columns ``keep``, valid rows only the user and the query.
+    Both have the columns ``always``."""
     bad = F.col("reject_reason").isNotNull()
     return parsed.select(*[F.when(bad, F.col(c)).alias(c) for c in keep if c in parsed.columns],
-                         "reject_reason", "user_id", "query")
+                         *always, "reject_reason", "user_id", "query")
 
 
 def searches(records: DataFrame) -> DataFrame:

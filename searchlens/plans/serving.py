@@ -87,7 +87,7 @@ def history_then_live(spark: SparkSession, data_dir: str, folder: str | None = N
     counted = pipeline.count_store(spark, f"{folder}/store")
     if not counted.has_base():
         counted.write_base(write_history(spark, data_dir, f"{folder}/history", cutover))
-    lines = pipeline.delivered_once(follow_topic(spark, data_dir, name, starting_offsets, servers))
+    lines = pipeline.deliveries(follow_topic(spark, data_dir, name, starting_offsets, servers))
     pipeline.start_counts_stream(
         lines, counted, f"{folder}/checkpoint", tables.lexicon(spark, data_dir),
         tables.stop_words(spark, data_dir), ("partition", "offset", "payload"), trigger or BACKFILL,

@@ -1,8 +1,8 @@
 """The main streaming job: click-log lines to restart-safe running counts.
 
     source (topic or log folder, as a stream)
-      -> [streaming]    unwrap envelopes, keep the line and its provenance
-      -> foreachBatch:  parse, quarantine rejected lines,
+      -> [streaming]    unwrap envelopes, parse lines, keep what the counts need
+      -> foreachBatch:  quarantine rejected lines,
                         count user_query_counts, derive query_counts,
                         segment the counted queries -> term_user_counts,
                         optional extra per-batch views,
@@ -58,9 +58,16 @@ def delivered_once(records: DataFrame) -> DataFrame:
     however late it was delivered again.  Adds its ``source`` and ``byte_offset`` there,
     both null if either is missing.
 
+    On a stream, Spark keeps a digest of every line seen in its state store."""
+    return deliveries(records).dropDuplicates(["delivery"]).drop("delivery")
+
+
+def deliveries(records: DataFrame) -> DataFrame:
+    """``topic_lines`` with ``source``, ``byte_offset`` and ``delivery``, a digest that is the same
+    for a line that was delivered again.
+
     Envelopes with the same source file, byte position and message hold the same line.
-    Records that lack one of these all stay.  On a stream, Spark keeps a digest of every line
-    seen in its state store."""
+    Records that lack one of these are all different."""
     payload = F.col("value").cast("string")
     opened = records.select("partition", "offset", "timestamp", payload.alias("payload"),
                             F.explode(F.array(strict_json_object(payload))).alias("envelope"))
@@ -73,14 +80,24 @@ def delivered_once(records: DataFrame) -> DataFrame:
     once = F.when(known, F.to_json(F.struct("place", "line"))).otherwise(
         F.to_json(F.struct("partition", "offset")))
     placed = F.col("place.source").isNotNull() & F.col("place.offset").isNotNull()
-    return lines.select("*", F.unhex(F.sha2(once, 256)).alias("delivery")).dropDuplicates(
-        ["delivery"]).select("partition", "offset", "timestamp", "payload", "line",
-                             F.when(placed, F.col("place.source")).alias("source"),
-                             F.when(placed, F.col("place.offset")).alias("byte_offset"))
+    return lines.select("partition", "offset", "timestamp", "payload", "line",
+                        F.when(placed, F.col("place.source")).alias("source"),
+                        F.when(placed, F.col("place.offset")).alias("byte_offset"),
+                        F.unhex(F.sha2(once, 256)).alias("delivery"))
+
+
+def parsed_once(lines: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """What counting needs of parsed lines; those with the same ``delivery``, if they have one, once.
+
+    They are parsed first, so that Spark does not move every payload to compare digests."""
+    parsed = parse.parse_lines(lines)
+    if "delivery" not in lines.columns:
+        return parse.for_counting(parsed, carry)
+    return parse.for_counting(parsed, carry, ["delivery"]).dropDuplicates(["delivery"]).drop("delivery")
 
 
 class CountBatches:
-    """The ``foreachBatch`` body of the counting job.
+    """The ``foreachBatch`` body of the counting job, for lines from ``parsed_once``.
 
     ``extra_views`` maps a further summed view (declared in the store) to a
     function of its term occurrences.  ``on_written`` runs after a
@@ -110,7 +127,7 @@ class CountBatches:
         self.on_written = on_written
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse.for_counting(parse.parse_lines(batch), self.carry).persist()
+        parsed = batch.persist()
         try:
             # Counting reads the batch to its end, also one that is replayed: if Spark
             # keeps state for an earlier step, it is saved only then.
@@ -167,7 +184,7 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
                         on_written: Callable[[int], None] | None = None,
                         query_name: str | None = None,
                         compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Start the counting job over a streaming DataFrame of lines.
+    """Start the counting job over a streaming DataFrame of lines (see ``parsed_once``).
 
     A store belongs to one checkpoint; starting with another one fails, as
     its batch ids would be taken for batches that are already counted."""
@@ -178,7 +195,7 @@ def start_counts_stream(lines: DataFrame, store: DeltaStore, checkpoint: str,
     terms = segment_rows.row_segmenter(words, stops) if segment_rows.fits_in_tasks(words) else None
     body = CountBatches(spark, store, dict_path, stops_path, carry,
                         extra_views, on_written, compact_every, terms)
-    writer = (lines.writeStream.foreachBatch(body)
+    writer = (parsed_once(lines, carry).writeStream.foreachBatch(body)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or DEFAULT_TRIGGER)))
     if query_name:

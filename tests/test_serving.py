@@ -224,3 +224,15 @@ def test_landed_clicks_fill_few_files(spark, small_dir, scratch):
     days = glob.glob(f"{local_path(scratch)}/clicks/event_day=*")
     assert days
     assert all(len(glob.glob(f"{day}/*.parquet")) <= serving.FILES_PER_DAY for day in days)
+
+
+def test_repeated_deliveries_are_compared_without_their_payloads(spark, split_topic):
+    records = topic.read_topic_dump(tables.topic_records(spark, split_topic), "clicklog")
+    carry = ("partition", "offset", "payload")
+    counted = pipeline.parsed_once(pipeline.deliveries(records), carry)
+    once = parse.parse_lines(pipeline.delivered_once(records))
+    assert rows_of(parse.search_records(pipeline.delivered_once(records)).select("user_id", "query")) == rows_of(
+        parse.searches(counted.where("reject_reason IS NULL")).select("user_id", "query")) != []
+    assert counted.where("reject_reason IS NULL AND payload IS NOT NULL").count() == 0
+    assert counted.where("payload IS NOT NULL").count() == once.where(
+        "reject_reason IS NOT NULL AND payload IS NOT NULL").count() > 0
