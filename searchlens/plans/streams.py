@@ -33,8 +33,8 @@ def replay_topic(spark: SparkSession, data_dir: str,
                                   files_per_trigger)
 
 
-def _term_totals(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("term").agg(F.sum("cnt").alias("cnt"))
+def _term_totals(term_user_counts: DataFrame) -> DataFrame:
+    return term_user_counts.groupBy("term").agg(F.sum("cnt").alias("cnt"))
 
 
 TERM_COUNTS = {"term_counts": [("term", "string")]}

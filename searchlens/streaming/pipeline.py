@@ -100,7 +100,7 @@ class CountBatches:
     """The ``foreachBatch`` body of the counting job, for lines from ``parsed_once``.
 
     ``extra_views`` maps a further summed view (declared in the store) to a
-    function of its term occurrences.  ``on_written`` runs after a
+    function of the batch's ``term_user_counts``.  ``on_written`` runs after a
     batch's output is written and before its commit marker.  Every
     ``compact_every`` batches the committed batches are folded into a
     snapshot (compaction is idempotent, so a replay repeats it harmlessly).
@@ -149,10 +149,13 @@ class CountBatches:
             "query_counts": counts.query_counts_from_user_counts(uqc),
             "term_user_counts": counts.credit_terms(segmented),
         }
-        occurrences = segmented.select("user_id", "cnt", F.explode("terms").alias("term"))
+        if self.extra_views:  # read again below
+            views["term_user_counts"] = views["term_user_counts"].persist()
         for name, fn in self.extra_views.items():
-            views[name] = fn(occurrences)
+            views[name] = fn(views["term_user_counts"])
         self.store.write_views(batch_id, views)
+        if self.extra_views:
+            views["term_user_counts"].unpersist()
         uqc.unpersist()
         if self.on_written is not None:
             self.on_written(batch_id)

@@ -275,3 +275,20 @@ def test_records_of_one_file_are_shared_by_all_tasks(spark, archive, scratch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(seen) == 1 and seen[0] >= 4
+
+
+def test_further_views_are_summed_from_term_counts(spark, archive, scratch):
+    store = pipeline.count_store(spark, f"{scratch}/store", {"term_counts": [("term", "string")]})
+    words, repeated = spark.createDataFrame([(w,) for w in WORDS], "word string"), []
+
+    def totals(terms):
+        repeated.append(terms.groupBy("term", "user_id").count().where("count > 1").count())
+        return terms.groupBy("term").agg(F.sum("cnt").alias("cnt"))
+
+    pipeline.start_counts_stream(
+        pipeline.topic_lines(topic.read_topic_files(spark, f"{archive[0]}/archive", "clicklog")), store,
+        f"{scratch}/checkpoint", words, words.limit(0), ("partition",), {"availableNow": True},
+        extra_views={"term_counts": totals}).awaitTermination()
+    assert repeated == [0]
+    assert rows_of(store.totals("term_counts")) == rows_of(
+        store.totals("term_user_counts").groupBy("term").agg(F.sum("cnt"))) != []
