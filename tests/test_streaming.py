@@ -292,3 +292,18 @@ def test_further_views_are_summed_from_term_counts(spark, archive, scratch):
     assert repeated == [0]
     assert rows_of(store.totals("term_counts")) == rows_of(
         store.totals("term_user_counts").groupBy("term").agg(F.sum("cnt"))) != []
+
+
+def test_a_dictionary_too_large_for_tasks_is_joined(spark, archive, scratch, monkeypatch):
+    from searchlens.operators import segment_rows
+
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    assert segment_rows.fits_in_tasks(words)
+    monkeypatch.setattr(segment_rows, "MOST_WORDS", 1)
+    assert not segment_rows.fits_in_tasks(words)
+    store = pipeline.count_store(spark, f"{scratch}/store")
+    pipeline.start_counts_stream(
+        pipeline.topic_lines(topic.read_topic_files(spark, f"{archive[0]}/archive", "clicklog")), store,
+        f"{scratch}/checkpoint", words, spark.createDataFrame([("的",)], "word string"), ("partition",),
+        {"availableNow": True}).awaitTermination()
+    assert rows_of(pipeline.store_as_views(store)) == rows_of(batch_views(spark, archive[1]))
