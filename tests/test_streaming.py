@@ -307,3 +307,34 @@ def test_a_dictionary_too_large_for_tasks_is_joined(spark, archive, scratch, mon
         f"{scratch}/checkpoint", words, spark.createDataFrame([("的",)], "word string"), ("partition",),
         {"availableNow": True}).awaitTermination()
     assert rows_of(pipeline.store_as_views(store)) == rows_of(batch_views(spark, archive[1]))
+
+
+def test_each_query_of_a_batch_is_split_once(spark, scratch, monkeypatch):
+    from searchlens.operators import segment_rows
+
+    runs, plain = spark.sparkContext.accumulator(0), segment_rows.split_run
+
+    def counted(*run):
+        runs.add(1)
+        return plain(*run)
+
+    monkeypatch.setattr(segment_rows, "split_run", counted)
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    # Clicks made up for the test.
+    clicks = spark.createDataFrame([(None, f"{i}", "北京天气") for i in range(40)],
+                                   "reject_reason string, user_id string, query string")
+    store = pipeline.count_store(spark, f"{scratch}/store")
+    pipeline.CountBatches(spark, store, "", "", (), terms=segment_rows.row_segmenter(words, words.limit(0)))(clicks, 0)
+    assert store.totals("term_user_counts").count() == 80
+    assert runs.value == 1
+
+
+def test_adaptive_execution_leaves_kept_records_with_all_tasks(spark, archive, scratch):
+    tasks = []
+
+    def look(batch, _):
+        tasks.append(batch.select(F.spark_partition_id().alias("task")).distinct().count())
+
+    (topic.read_topic_files(spark, f"{archive[0]}/archive", "clicklog").writeStream.foreachBatch(look)
+     .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
